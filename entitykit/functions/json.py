@@ -113,3 +113,13 @@ def without_keys(v: Column, keys: list[str]) -> Column:
 def has_repeats(arr: Column) -> Column:
     """True when an array holds two equal elements."""
     return F.size(F.array_distinct(arr)) < F.size(arr)
+
+
+def let(value: Column, fn) -> Column:
+    """Evaluates ``value`` once and passes it to ``fn`` as a lambda variable.
+
+    Inside higher-order functions Spark does not share common subexpressions, so a value
+    used several times would be recomputed each time; binding it through a one-element
+    ``transform`` makes every use a variable lookup.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)

@@ -16,6 +16,8 @@ from entitykit.sources.sinks import write_table
 from entitykit.sources.tables import read_partitions, read_table
 
 VIOLATION_KEY = ["ds", "hour", "key", "code", "prop", "path", "value"]
+VIOLATION_SCHEMA = "hour string, key string, code string, prop string, path string, value string, ds string"
+REPORT_SCHEMA = "key string, codes array<string>, oov array<string>, ds string, hour string"
 
 
 def admission_rules(spark: SparkSession, root: str) -> AdmissionRules:
@@ -94,7 +96,9 @@ def run_validate_hour(spark: SparkSession, root: str, ds: str, hour: str, out_ro
     """The hourly admission job: reads the hour, checks it, and replaces that hour's report."""
     report = validate_refresh_hour(spark, root, ds, hour)
     write_table(report, out_root, partition_by=["ds", "hour"])
-    return spark.read.parquet(out_root).where((F.col("ds") == ds) & (F.col("hour") == hour))
+    report_cols = ["ds", "hour", "key", "codes", "oov"]
+    written = spark.read.schema(REPORT_SCHEMA).parquet(out_root)
+    return written.where((F.col("ds") == ds) & (F.col("hour") == hour)).select(*report_cols)
 
 
 def summarize_violations(viol: DataFrame) -> DataFrame:
