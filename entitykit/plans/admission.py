@@ -113,3 +113,9 @@ def violation_code_summary(spark: SparkSession, root: str) -> DataFrame:
     """Data-quality monitor: violations per landing day and code."""
     refresh = read_table(spark, root, "kg_refresh")
     return summarize_violations(violations(refresh, admission_rules(spark, root)))
+
+
+# DuckDB reference for refresh_hour_slice at its default hour.
+REFRESH_HOUR_SLICE_SQL = """
+SELECT ds, hour, key, doc FROM kg_refresh WHERE ds = '2024-03-01' AND hour = '00'
+"""

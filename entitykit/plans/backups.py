@@ -36,3 +36,45 @@ def run_thin_backups(spark: SparkSession, listing: DataFrame, as_of: str, out_pa
     plan = B.thin(B.snapshots(listing), as_of)
     write_table(plan.where(F.col("action") == "delete").select("path", "store", "snapshot", "age"), out_path)
     return spark.read.parquet(out_path)
+
+
+_SNAPSHOTS_SQL = r"""
+WITH seg AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS name FROM backup_listing
+), parts AS (
+  SELECT path,
+         regexp_extract(name, '^(.+)\.BAK\.([0-9]{4}-[0-9]{2}-[0-9]{2})\.([0-9]{2})$', 1) AS store,
+         TRY_CAST(regexp_extract(name, '^(.+)\.BAK\.([0-9]{4}-[0-9]{2}-[0-9]{2})\.([0-9]{2})$', 2) AS DATE) AS day,
+         TRY_CAST(regexp_extract(name, '^(.+)\.BAK\.([0-9]{4}-[0-9]{2}-[0-9]{2})\.([0-9]{2})$', 3) AS INTEGER) AS hr
+  FROM seg
+  WHERE regexp_matches(name, '^(.+)\.BAK\.([0-9]{4}-[0-9]{2}-[0-9]{2})\.([0-9]{2})$')
+), snaps AS (
+  SELECT path, store, CAST(day AS TIMESTAMP) + hr * INTERVAL 1 HOUR AS snapshot
+  FROM parts WHERE day IS NOT NULL AND hr <= 23
+), aged AS (
+  SELECT path, store, snapshot,
+         CAST(floor(epoch(TIMESTAMP '2024-03-31 12:00:00' - snapshot) / 3600) AS INTEGER) AS age
+  FROM snaps
+)
+"""
+
+# DuckDB reference for expired_backups at 2024-03-31 12:00.
+EXPIRED_BACKUPS_SQL = _SNAPSHOTS_SQL + """
+SELECT path, store, snapshot, age FROM aged WHERE age >= 721
+"""
+
+# DuckDB reference for thin_backups at 2024-03-31 12:00.
+THIN_BACKUPS_SQL = _SNAPSHOTS_SQL + """
+SELECT path, store, snapshot, age,
+       CASE WHEN age <= 25
+              OR (age <= 720 AND snapshot = max(snapshot) OVER (PARTITION BY store, CAST(snapshot AS DATE)))
+            THEN 'keep' ELSE 'delete' END AS action
+FROM aged
+"""
+
+# DuckDB reference for backup_extents.
+BACKUP_EXTENTS_SQL = _SNAPSHOTS_SQL + """
+SELECT store, CAST(snapshot AS DATE) AS day, max(snapshot) AS latest,
+       min(min(snapshot)) OVER (PARTITION BY store) AS oldest
+FROM aged GROUP BY store, CAST(snapshot AS DATE)
+"""

@@ -212,3 +212,55 @@ def normalize_money(spark: SparkSession, root: str) -> DataFrame:
     """Registered capital parsed into amount and currency."""
     docs = _docs(spark, root)
     return money_values(docs.select(J.get(F.col("v"), "P00000005", "@value").alias("value")))
+
+
+_STORE_OBJECTS_SQL = """
+WITH docs AS (
+  SELECT doc FROM kg_store WHERE coalesce(json_valid(doc), false) AND json_type(doc) = 'OBJECT'
+)
+"""
+
+# DuckDB reference for strip_html_tags.
+STRIP_HTML_TAGS_SQL = _STORE_OBJECTS_SQL + """
+SELECT DISTINCT json_extract_string(doc, '$.P00000013."@value"') AS raw,
+       regexp_replace(json_extract_string(doc, '$.P00000013."@value"'), '<[^>]+>', '', 'g') AS text
+FROM docs WHERE json_type(doc, '$.P00000013."@value"') = 'VARCHAR'
+"""
+
+# DuckDB reference for drop_markup_values.
+DROP_MARKUP_VALUES_SQL = _STORE_OBJECTS_SQL + """
+SELECT DISTINCT json_extract_string(doc, '$.P00000013."@value"') AS raw,
+       contains(json_extract_string(doc, '$.P00000013."@value"'), 'img')
+         AND contains(json_extract_string(doc, '$.P00000013."@value"'), 'src') AS dropped
+FROM docs WHERE json_type(doc, '$.P00000013."@value"') = 'VARCHAR'
+"""
+
+# DuckDB reference for canonical_status.
+CANONICAL_STATUS_SQL = _STORE_OBJECTS_SQL + """
+, raw AS (
+  SELECT DISTINCT json_extract_string(doc, '$.P00000011."@value"') AS raw
+  FROM docs WHERE json_type(doc, '$.P00000011."@value"') = 'VARCHAR'
+)
+SELECT raw, CASE
+  WHEN contains(raw, '解散') THEN '解散'
+  WHEN contains(raw, '存续') OR contains(raw, '在营') OR contains(raw, '开业') OR contains(raw, '在册')
+       OR contains(raw, '在业')
+       OR raw IN ('正常', '登记成立', '已开业', '正常执业', '正常在业', '成立', '仍注册') THEN '存续'
+  WHEN contains(raw, '吊销，未注销') OR contains(raw, '吊销未注销') OR contains(raw, '吊销,未注销')
+       OR raw IN ('已吊销', '吊销', '吊销企业', '吊销后未注销') THEN '吊销，未注销'
+  WHEN contains(raw, '已注销') OR contains(raw, '注销企业') OR contains(raw, '企业直接申请注销')
+       OR raw IN ('注销', '吊销后注销', '吊销并注销', '注销(简易)', '迁出注销') THEN '注销'
+  ELSE '其他' END AS status
+FROM raw
+"""
+
+# DuckDB reference for screen_credit_codes.
+SCREEN_CREDIT_CODES_SQL = _STORE_OBJECTS_SQL + r"""
+, raw AS (
+  SELECT DISTINCT json_extract_string(doc, '$.P00000002."@value"') AS raw
+  FROM docs WHERE json_type(doc, '$.P00000002."@value"') = 'VARCHAR'
+)
+SELECT raw, CASE WHEN length(raw) < 18 OR contains(raw, '*') OR contains(raw, 'null') OR contains(raw, '\u')
+                 THEN 'NONE' ELSE upper(raw) END AS code
+FROM raw
+"""

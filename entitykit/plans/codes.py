@@ -72,3 +72,20 @@ def run_daily_code_requests(
     out = spark.read.parquet(staged)
     publish(out, sink)
     return out
+
+
+# DuckDB reference for due_seeds on 2024-04-01 (1,400 days after 2020-06-01).
+DUE_SEEDS_SQL = """
+WITH d AS (SELECT date_diff('day', DATE '2020-06-01', DATE '2024-04-01') AS n)
+SELECT s.region, s.prefix, s.weight, s.rank, s.grp
+FROM code_seeds s JOIN d ON TRUE
+WHERE contains(s.grp, 'A')
+   OR s.grp = 'B' || CAST(((d.n - 1) % 7 + 7) % 7 + 1 AS VARCHAR)
+   OR s.grp = 'C' || CAST(((d.n - 1) % 14 + 14) % 14 + 1 AS VARCHAR)
+   OR s.grp = 'D' || CAST(((d.n - 1) % 60 + 60) % 60 + 1 AS VARCHAR)
+"""
+
+# DuckDB reference for reverse_seed_rank.
+REVERSE_SEED_RANK_SQL = """
+SELECT region, prefix, weight, CAST(4936 - rank AS INTEGER) AS rank, grp FROM code_seeds
+"""

@@ -161,3 +161,25 @@ def run_clean_crawl(spark: SparkSession, root: str, out_root: str, ds: str) -> N
 
     docs = clean_records(_admitted(spark, root, ds), _aliases(spark, root), cleaning_rules(spark, root))
     write_keyed_lines(docs.select("ds", F.concat_ws("\t", "key", "doc").alias("line")), out_root, partition_by=["ds"])
+
+
+# DuckDB reference for alias_rules: the later line wins.
+ALIAS_RULES_SQL = """
+SELECT alias, arg_max(prop, line_no) AS prop FROM field_aliases GROUP BY alias
+"""
+
+# DuckDB reference for crawl_reject_summary.
+CRAWL_REJECT_SUMMARY_SQL = """
+WITH r AS (SELECT ds, split_part(line, chr(9), 1) AS rec FROM crawl_lines),
+o AS (
+  SELECT ds,
+         CASE WHEN NOT coalesce(json_valid(rec), false) OR json_type(rec) <> 'OBJECT' THEN 'bad_json'
+              WHEN coalesce(json_type(rec, '$.crawler_task_info'), '') <> 'OBJECT' THEN 'no_header'
+              WHEN json_type(rec, '$.task_id') IS NULL
+                   AND coalesce(json_extract_string(rec, '$.crawler_task_info.modelName'), '')
+                       <> 'hkgsxt:basic_enterprise_info' THEN 'no_task_id'
+              ELSE 'admitted' END AS outcome
+  FROM r
+)
+SELECT ds, outcome, count(*) AS rows FROM o GROUP BY ds, outcome
+"""

@@ -188,3 +188,11 @@ def most_shared_company_names(spark: SparkSession, root: str, top: int = 100) ->
     return ranked.select(
         "name", "entities", F.row_number().over(Window.orderBy(F.col("entities").desc(), F.col("name").asc())).alias("rank")
     )
+
+
+# DuckDB reference for partner_source_records: the certified, live scan.
+PARTNER_SOURCE_RECORDS_SQL = """
+SELECT CAST(id AS VARCHAR) AS ext_id, COALESCE(name, 'NONE') AS name
+FROM partner_companies
+WHERE certification = 1 AND status <> 2 AND COALESCE(name, 'NONE') <> ''
+"""

@@ -48,3 +48,21 @@ def unknown_shop_companies(spark: SparkSession, root: str) -> DataFrame:
 def shop_counts_per_company(spark: SparkSession, root: str) -> DataFrame:
     """Shop rows and distinct shops per company key."""
     return S.counts_per_company(*_tables(spark, root))
+
+
+# DuckDB reference for unknown_shop_companies.
+UNKNOWN_SHOP_COMPANIES_SQL = """
+SELECT DISTINCT s.kgid FROM shop_lines s
+WHERE NOT EXISTS (SELECT 1 FROM kg_store k WHERE k.key = s.kgid)
+"""
+
+# DuckDB reference for orphan_shops.
+ORPHAN_SHOPS_SQL = """
+SELECT DISTINCT s.kgid, s.doc FROM shop_lines s
+WHERE NOT EXISTS (SELECT 1 FROM kg_store k WHERE k.key = s.kgid)
+"""
+
+# DuckDB reference for shops_with_company.
+SHOPS_WITH_COMPANY_SQL = """
+SELECT DISTINCT s.kgid, s.doc, k.doc AS company_doc FROM shop_lines s JOIN kg_store k ON k.key = s.kgid
+"""
