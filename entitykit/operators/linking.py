@@ -47,8 +47,11 @@ def source_records(table: DataFrame, id_col: str = "id", name_col: str = "name",
 
 
 def partner_filter() -> Column:
-    """Certified, live partner records (nulls fail both tests)."""
-    return F.coalesce((F.col("certification") == 1) & (F.col("status") != 2), F.lit(False))
+    """Certified, live partner records; a NULL test fails the row, so nulls fail both.
+
+    Kept as plain comparisons so the scan receives them as pushed filters.
+    """
+    return (F.col("certification") == 1) & (F.col("status") != 2)
 
 
 def _link_items(v: Column, prop: str) -> Column:
