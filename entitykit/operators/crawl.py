@@ -181,14 +181,23 @@ def lawyers(admitted: DataFrame, aliases: dict[str, str]) -> DataFrame:
     fields = F.map_entries(
         F.coalesce(F.from_json(F.col("member"), "map<string,variant>"), F.create_map().cast("map<string,variant>"))
     )
-    mapped = map_fields(fields, aliases, "last")
-    rows = members.select(
+    # the mapped fields are projected once, then read four times
+    mapped = members.select("ds", map_fields(fields, aliases, "last").alias("_m"))
+    m = F.col("_m")
+    raw = mapped.select(
         "ds",
-        licence_text(_prop_value(mapped, "P00000065")).alias("licence"),
-        T.clean_company_name(J.text(_prop_value(mapped, "P00000019"))).alias("name"),
-        T.clean_company_name(J.text(_prop_value(mapped, "P00000001"))).alias("firm"),
-        V.canonical_id_document(T.normalize_text(J.text(_prop_value(mapped, "P00000022")))).alias("id_type"),
+        licence_text(_prop_value(m, "P00000065")).alias("licence"),
+        J.text(_prop_value(m, "P00000019")).alias("_name"),
+        J.text(_prop_value(m, "P00000001")).alias("_firm"),
+        J.text(_prop_value(m, "P00000022")).alias("_id_type"),
     ).where(F.col("licence").isNotNull())
+    rows = raw.select(
+        "ds",
+        "licence",
+        T.clean_company_name(F.col("_name")).alias("name"),
+        T.clean_company_name(F.col("_firm")).alias("firm"),
+        V.canonical_id_document(T.normalize_text(F.col("_id_type"))).alias("id_type"),
+    )
     return rows.select(
         "ds", F.concat(F.lit(LAWYER_PREFIX), F.col("licence")).alias("local_id"), "licence", "name", "firm", "id_type"
     )

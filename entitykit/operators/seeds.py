@@ -57,24 +57,99 @@ def _suffix_alphabet() -> str:
     return "".join(c for c in K.ORG_ALPHABET if c in K.CREDIT_ALPHABET)
 
 
+def _lit_array(values) -> Column:
+    return F.array(*[F.lit(v) for v in values])
+
+
+def _char_value(ch: Column, alphabet: str) -> Column:
+    return F.instr(F.lit(alphabet), ch) - 1
+
+
 def expand_candidates(seeds: DataFrame) -> DataFrame:
     """Every checksum-valid credit code a ``(region, prefix)`` seed can produce.
 
     A prefix of 3 to 6 characters is padded to an 8-character organisation body with each
-    multiset of ``8 - len`` characters, written in alphabet order.  The multisets are
-    generated in place by chained ``explode`` of non-decreasing index sequences, so each
-    seed expands inside its own task with no join and nothing broadcast; suffix characters
-    that can never appear in a credit code (I, O, S, V, Z) are not generated, since their
-    codes would be dropped.  The body gets its organisation check character, then
-    ``91`` + region + organisation code gets the credit check character.  Codes whose first
-    17 characters leave the credit alphabet (a lower-case or ``O`` prefix, say) drop.
+    multiset of ``8 - len`` characters, written in alphabet order; the body gets its
+    organisation check character, then ``91`` + region + organisation code gets the
+    credit check character.  Codes whose first 17 characters leave the credit alphabet
+    (a lower-case or ``O`` prefix, say) drop.
+
+    The multisets are generated in place by chained ``explode`` of non-decreasing index
+    sequences, so a seed expands inside tasks of its own with no join and nothing
+    broadcast.  Suffix characters that can never appear in a credit code (I, O, S, V, Z)
+    are not generated, since their codes would drop.  Both weighted sums are carried
+    along: the seed's part once per seed, then one term per suffix character.  After the
+    first character the rows are spread by hash, so a short prefix with hundreds of
+    thousands of codes is expanded by many tasks.
     """
     alphabet = _suffix_alphabet()
     last = len(alphabet) - 1
     max_k = BODY_LENGTH - MIN_PREFIX
+    org_values = [K.ORG_ALPHABET.index(c) for c in alphabet]
+    credit_values = [K.CREDIT_ALPHABET.index(c) for c in alphabet]
+    w_org = _lit_array(K.ORG_WEIGHTS)
+    w_credit = _lit_array(K.CREDIT_WEIGHTS)
+    head_ok = F.concat(F.lit("91"), F.col("region"), F.col("prefix")).rlike("^[" + K.CREDIT_ALPHABET + "]+$")
+    base = (
+        seeds.select("region", "prefix")
+        .where(F.length("prefix").between(MIN_PREFIX, MAX_PREFIX) & (F.length("region") == 6) & head_ok)
+        .distinct()
+        .withColumn("_p", F.length("prefix"))
+    )
+    org_sum = F.lit(0)
+    credit_sum = F.lit(0)
+    head = F.concat(F.lit("91"), F.col("region"))
+    for i in range(8):
+        credit_sum = credit_sum + _char_value(F.substring(head, i + 1, 1), K.CREDIT_ALPHABET) * K.CREDIT_WEIGHTS[i]
+    for i in range(MAX_PREFIX):
+        inside = F.col("_p") > i
+        ch = F.substring(F.col("prefix"), i + 1, 1)
+        org_sum = org_sum + F.when(inside, _char_value(ch, K.ORG_ALPHABET) * K.ORG_WEIGHTS[i]).otherwise(0)
+        credit_sum = credit_sum + F.when(inside, _char_value(ch, K.CREDIT_ALPHABET) * K.CREDIT_WEIGHTS[8 + i]).otherwise(0)
+    df = base.select(
+        "region", "prefix", "_p", F.lit(0).alias("_prev"), F.lit("").alias("_suffix"),
+        org_sum.alias("_org"), credit_sum.alias("_credit"),
+    )
+    vo, vc = _lit_array(org_values), _lit_array(credit_values)
+    for level in range(1, max_k + 1):
+        active = F.col("_p") + level <= BODY_LENGTH
+        df = df.withColumn(
+            "_d", F.explode(F.when(active, F.sequence(F.col("_prev"), F.lit(last))).otherwise(F.array(F.lit(-1))))
+        )
+        step = F.col("_d") >= 0
+        pos = F.col("_p") + level
+        df = df.select(
+            "region", "prefix", "_p",
+            F.when(step, F.col("_d")).otherwise(F.col("_prev")).alias("_prev"),
+            F.when(step, F.concat(F.col("_suffix"), F.substring(F.lit(alphabet), F.col("_d") + 1, 1)))
+            .otherwise(F.col("_suffix")).alias("_suffix"),
+            F.when(step, F.col("_org") + F.element_at(vo, F.col("_d") + 1) * F.element_at(w_org, pos))
+            .otherwise(F.col("_org")).alias("_org"),
+            F.when(step, F.col("_credit") + F.element_at(vc, F.col("_d") + 1) * F.element_at(w_credit, pos + 8))
+            .otherwise(F.col("_credit")).alias("_credit"),
+        )
+        if level == 1:
+            df = df.repartition("region", "prefix", "_prev")
+    c = F.lit(11) - F.pmod(F.col("_org"), F.lit(11))
+    org_check = F.when(c == 11, F.lit("0")).when(c == 10, F.lit("X")).otherwise(c.cast("string"))
+    with_org = df.select("region", "prefix", "_suffix", "_credit", org_check.alias("_oc"))
+    total = F.col("_credit") + _char_value(F.col("_oc"), K.CREDIT_ALPHABET) * K.CREDIT_WEIGHTS[16]
+    check = F.substring(F.lit(K.CREDIT_ALPHABET), F.pmod(F.lit(31) - F.pmod(total, F.lit(31)), F.lit(31)) + 1, 1)
+    fast = with_org.select(
+        "region", "prefix",
+        F.concat(F.lit("91"), F.col("region"), F.col("prefix"), F.col("_suffix"), F.col("_oc"), check).alias("code"),
+    )
+    return fast.unionByName(_expand_odd_regions(seeds))
+
+
+def _expand_odd_regions(seeds: DataFrame) -> DataFrame:
+    """The same expansion, computed code by code, for seeds whose region is not six characters."""
+    alphabet = _suffix_alphabet()
+    last = len(alphabet) - 1
+    max_k = BODY_LENGTH - MIN_PREFIX
     base = (
         seeds.select("region", "prefix")
-        .where(F.length("prefix").between(MIN_PREFIX, MAX_PREFIX))
+        .where(F.length("prefix").between(MIN_PREFIX, MAX_PREFIX) & (F.length("region") != 6))
         .distinct()
         .withColumn("_k", BODY_LENGTH - F.length("prefix"))
     )
@@ -82,28 +157,22 @@ def expand_candidates(seeds: DataFrame) -> DataFrame:
     for level in range(1, max_k + 1):
         active = F.col("_k") >= level
         df = df.withColumn(
-            "_d",
-            F.explode(
-                F.when(active, F.sequence(F.col("_prev"), F.lit(last))).otherwise(F.array(F.lit(-1)))
-            ),
+            "_d", F.explode(F.when(active, F.sequence(F.col("_prev"), F.lit(last))).otherwise(F.array(F.lit(-1))))
         )
         df = df.select(
-            "region",
-            "prefix",
-            "_k",
+            "region", "prefix", "_k",
             F.when(F.col("_d") >= 0, F.col("_d")).otherwise(F.col("_prev")).alias("_prev"),
-            F.when(
-                F.col("_d") >= 0,
-                F.concat(F.col("_suffix"), F.substring(F.lit(alphabet), F.col("_d") + 1, 1)),
-            ).otherwise(F.col("_suffix")).alias("_suffix"),
+            F.when(F.col("_d") >= 0, F.concat(F.col("_suffix"), F.substring(F.lit(alphabet), F.col("_d") + 1, 1)))
+            .otherwise(F.col("_suffix")).alias("_suffix"),
         )
     body = F.concat(F.col("prefix"), F.col("_suffix"))
     org = F.concat(body, K.org_check_char(body))
-    credit_body = F.concat(F.lit("91"), F.col("region"), org)
+    full = F.concat(F.lit("91"), F.col("region"), org)
+    first17 = F.substring(F.col("_full"), 1, 17)
     return (
-        df.select("region", "prefix", credit_body.alias("_cb"))
-        .where(K.credit_body_ok(F.col("_cb")))
-        .select("region", "prefix", F.concat(F.col("_cb"), K.credit_check_char(F.col("_cb"))).alias("code"))
+        df.select("region", "prefix", full.alias("_full"))
+        .where(K.credit_body_ok(first17))
+        .select("region", "prefix", F.concat(F.col("_full"), K.credit_check_char(first17)).alias("code"))
     )
 
 

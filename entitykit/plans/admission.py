@@ -22,9 +22,13 @@ REPORT_SCHEMA = "key string, codes array<string>, oov array<string>, ds string,
 
 def admission_rules(spark: SparkSession, root: str) -> AdmissionRules:
     """Checked properties come from the alias table, allowed values from the vocabulary."""
-    aliases = read_table(spark, root, "field_aliases")
-    vocab = read_table(spark, root, "prop_vocab")
-    return AdmissionRules(checked_props=R.checked_properties(aliases), vocab=R.vocabulary(vocab))
+
+    def build() -> AdmissionRules:
+        aliases = read_table(spark, root, "field_aliases")
+        vocab = read_table(spark, root, "prop_vocab")
+        return AdmissionRules(checked_props=R.checked_properties(aliases), vocab=R.vocabulary(vocab))
+
+    return R.cached_rules(spark, root, "admission", build)
 
 
 def _checked(spark: SparkSession, root: str, check: str) -> DataFrame:

@@ -21,7 +21,7 @@ def _admitted(spark: SparkSession, root: str, ds: str | None = None) -> DataFram
 
 
 def _aliases(spark: SparkSession, root: str) -> dict[str, str]:
-    return R.alias_map(read_table(spark, root, "field_aliases"))
+    return R.cached_rules(spark, root, "aliases", lambda: R.alias_map(read_table(spark, root, "field_aliases")))
 
 
 def admit_crawl_records(spark: SparkSession, root: str) -> DataFrame:

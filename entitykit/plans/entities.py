@@ -13,8 +13,12 @@ from entitykit.sources.tables import read_table
 
 
 def cleaning_rules(spark: SparkSession, root: str) -> CleaningRules:
-    kinds = read_table(spark, root, "prop_kinds")
-    return CleaningRules(date_props=R.props_of_kind(kinds, "date"), money_props=R.props_of_kind(kinds, "money"))
+
+    def build() -> CleaningRules:
+        kinds = read_table(spark, root, "prop_kinds")
+        return CleaningRules(date_props=R.props_of_kind(kinds, "date"), money_props=R.props_of_kind(kinds, "money"))
+
+    return R.cached_rules(spark, root, "cleaning", build)
 
 
 def clean_store(store: DataFrame, rules: CleaningRules) -> DataFrame:

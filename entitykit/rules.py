@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 RULE_ROW_LIMIT = 100_000
 
 
+_RULE_CACHE: dict[tuple, object] = {}
+
+
+def cached_rules(spark, root: str, name: str, build):
+    """A rule object built once per session and rule folder (rule tables are fixed inputs)."""
+    key = (spark.sparkContext.applicationId, root, name)
+    if key not in _RULE_CACHE:
+        _RULE_CACHE[key] = build()
+    return _RULE_CACHE[key]
+
+
 def collect_small(df: DataFrame, limit: int = RULE_ROW_LIMIT) -> list[Row]:
     """Collects a rule table, failing if it holds more than ``limit`` rows."""
     rows = df.limit(limit + 1).collect()

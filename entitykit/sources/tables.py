@@ -36,13 +36,35 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# tables whose rows carry documents or lines: parsing them is the CPU-heavy part of a job
+BULK_TABLES = {"kg_store", "kg_refresh", "shop_lines", "crawl_lines"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions a scan that yields fewer partitions than the session runs
+    in parallel (a few large files, say), so document parsing uses every core.
+
+    On a cluster reading many files the scan already has enough splits and this is a
+    no-op; it never reduces parallelism.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def _scan(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Reads one table of ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = _scan(spark, root, name)
+    return spread(df) if name in BULK_TABLES else df
 
 
 def read_partitions(
@@ -53,12 +75,12 @@ def read_partitions(
     The filter is on the landing columns, so it prunes Hive-style ``ds=/hour=`` folders
     and is pushed into the Parquet scan otherwise.
     """
-    df = read_table(spark, root, name)
+    df = _scan(spark, root, name)
     if ds is not None:
         df = df.where(F.col("ds") == F.lit(ds))
     if hour is not None:
         df = df.where(F.col("hour") == F.lit(hour))
-    return df
+    return spread(df) if name in BULK_TABLES else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
