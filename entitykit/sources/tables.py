@@ -96,3 +96,17 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     if os.path.isfile(path.removeprefix("file:")):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def read_rule_file(spark: SparkSession, path: str, columns: list[str], numbered: bool = False) -> DataFrame:
+    """Reads a tab-separated rule file (aliases, property kinds, seeds) as text columns.
+
+    Every line is read whole, the last one included, whether or not the file ends in a
+    newline.  ``numbered`` adds ``line_no``, increasing in file order, so that a rule
+    defined twice can take its later line.
+    """
+    schema = ", ".join(f"{c} string" for c in columns)
+    df = spark.read.schema(schema).option("sep", "\t").option("quote", "").csv(path)
+    if numbered:
+        df = df.withColumn("line_no", F.monotonically_increasing_id())
+    return df
