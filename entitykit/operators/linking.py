@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from entitykit.functions import json as J
 from entitykit.functions import values as V
+from entitykit.session import work_dir
 
 LINK_SOURCE = "cmpt-IDMapping"
 LINK_TYPE = "organization"
@@ -58,11 +59,64 @@ def _link_items(v: Column, prop: str) -> Column:
     return F.coalesce(J.as_list(J.get(v, prop, "@value")), F.array().cast("array<variant>"))
 
 
+def _name_rows(v: Column) -> Column:
+    """Current and former names from ``P00000001``'s history, plus the aliases of ``P00000100``."""
+    hist = F.coalesce(J.as_list(J.get(v, "P00000001", "@history")), F.array().cast("array<variant>"))
+    aliases = F.coalesce(J.as_list(J.get(v, "P00000100", "@value")), F.array().cast("array<variant>"))
+    from_history = F.transform(
+        hist,
+        lambda e: F.struct(
+            J.text(J.get(e, "@value")).alias("name"),
+            F.when(J.text(J.get(e, "@endTime")) == "unknown", F.lit(1)).otherwise(F.lit(2)).alias("score"),
+            J.text(J.get(e, "@endTime")).alias("end_time"),
+        ),
+    )
+    from_aliases = F.transform(
+        aliases,
+        lambda a: F.struct(J.text(a).alias("name"), F.lit(2).alias("score"), F.lit(None).cast("string").alias("end_time")),
+    )
+    return F.filter(F.concat(from_history, from_aliases), lambda x: x["name"].isNotNull())
+
+
+def link_view(entities: DataFrame, props: list[str]) -> DataFrame:
+    """One narrow row per entity document with everything ID mapping reads from it.
+
+    Columns: ``kg_id``, per link property ``links_<prop>`` (its ``{id, name}`` items) and
+    ``date_<prop>`` (its update date), ``names`` (name rows) and the ranking attributes
+    ``status``, ``founded``, ``credit_code``.  Decoding the store once into this view lets
+    every later step read a few small columns instead of parsing documents again.
+    """
+    v = F.col("v")
+    cols = [F.col("kg_id")]
+    for prop in props:
+        items = F.transform(
+            F.filter(_link_items(v, prop), lambda e: J.is_object(e)),
+            lambda e: F.struct(J.scalar_text(J.get(e, "id")).alias("id"), J.scalar_text(J.get(e, "name")).alias("name")),
+        )
+        cols.append(items.alias(f"links_{prop}"))
+        cols.append(V.iso_date(J.text(J.get(v, prop, "@updateTime"))).alias(f"date_{prop}"))
+    cols += [
+        _name_rows(v).alias("names"),
+        J.text(J.get(v, "P00000011", "@value")).alias("status"),
+        J.text(J.get(v, "P00000006", "@value")).alias("founded"),
+        J.text(J.get(v, "P00000002", "@value")).alias("credit_code"),
+    ]
+    return entities.select(*cols)
+
+
+def _view(entities: DataFrame, prop: str) -> DataFrame:
+    return entities if f"links_{prop}" in entities.columns else link_view(entities, [prop])
+
+
 def stored_links(entities: DataFrame, prop: str) -> DataFrame:
-    """Existing ``(ext_id, kg_id)`` pairs: every item of the link property that has an id."""
-    items = entities.select("kg_id", F.explode(_link_items(F.col("v"), prop)).alias("item"))
+    """Existing ``(ext_id, kg_id)`` pairs: every item of the link property that has an id.
+
+    ``entities`` is the parsed store or its ``link_view``.
+    """
+    view = _view(entities, prop)
     return (
-        items.select(J.scalar_text(J.get(F.col("item"), "id")).alias("ext_id"), "kg_id")
+        view.select("kg_id", F.explode(f"links_{prop}").alias("item"))
+        .select(F.col("item.id").alias("ext_id"), "kg_id")
         .where(F.col("ext_id").isNotNull())
         .distinct()
     )
@@ -70,24 +124,8 @@ def stored_links(entities: DataFrame, prop: str) -> DataFrame:
 
 def stored_link_sets(entities: DataFrame, prop: str) -> DataFrame:
     """Each entity's stored link set and its latest update date, over all its documents."""
-    v = F.col("v")
-    per_doc = entities.select(
-        "kg_id",
-        _link_items(v, prop).alias("items"),
-        V.iso_date(J.text(J.get(v, prop, "@updateTime"))).alias("stored_date"),
-    )
-    items = per_doc.select(
-        "kg_id",
-        "stored_date",
-        F.explode_outer(
-            F.transform(
-                F.filter(F.col("items"), lambda e: J.is_object(e)),
-                lambda e: F.struct(
-                    J.scalar_text(J.get(e, "id")).alias("id"), J.scalar_text(J.get(e, "name")).alias("name")
-                ),
-            )
-        ).alias("link"),
-    )
+    view = _view(entities, prop)
+    items = view.select("kg_id", F.col(f"date_{prop}").alias("stored_date"), F.explode_outer(f"links_{prop}").alias("link"))
     return items.groupBy("kg_id").agg(
         F.array_sort(F.collect_set("link")).alias("stored"), F.max("stored_date").alias("stored_date")
     )
@@ -100,32 +138,9 @@ def name_index(entities: DataFrame) -> DataFrame:
     is still open, else 2) and from the alias list ``P00000100`` (score 2, no end); the
     current value itself is not used.
     """
-    v = F.col("v")
-    hist = F.coalesce(J.as_list(J.get(v, "P00000001", "@history")), F.array().cast("array<variant>"))
-    aliases = F.coalesce(J.as_list(J.get(v, "P00000100", "@value")), F.array().cast("array<variant>"))
-    from_history = F.transform(
-        hist,
-        lambda e: F.struct(
-            J.text(J.get(e, "@value")).alias("name"),
-            F.when(J.text(J.get(e, "@endTime")) == "unknown", F.lit(1)).otherwise(F.lit(2)).alias("score"),
-            J.text(J.get(e, "@endTime")).alias("end_time"),
-        ),
-    )
-    from_aliases = F.transform(
-        aliases,
-        lambda a: F.struct(
-            J.text(a).alias("name"), F.lit(2).alias("score"), F.lit(None).cast("string").alias("end_time")
-        ),
-    )
-    rows = entities.select(
-        "kg_id",
-        J.text(J.get(v, "P00000011", "@value")).alias("status"),
-        J.text(J.get(v, "P00000006", "@value")).alias("founded"),
-        J.text(J.get(v, "P00000002", "@value")).alias("credit_code"),
-        F.inline(F.concat(from_history, from_aliases)),
-    )
+    view = entities if "names" in entities.columns else link_view(entities, [])
     return (
-        rows.where(F.col("name").isNotNull())
+        view.select("kg_id", "status", "founded", "credit_code", F.inline("names"))
         .select("name", "kg_id", "score", "end_time", "status", "founded", "credit_code")
         .distinct()
     )
@@ -234,19 +249,33 @@ def changed_link_sets(stock: DataFrame, added: DataFrame, as_of: str | dt.date)
 
 
 def map_ids(
-    entities: DataFrame, source: DataFrame, prop: str, as_of: str | dt.date, resolve: str = "best"
+    entities: DataFrame,
+    source: DataFrame,
+    prop: str,
+    as_of: str | dt.date,
+    resolve: str = "best",
+    materialize: bool = True,
 ) -> DataFrame:
     """Incremental ID mapping: ``(kind, kg_id, links, update_time)`` for kinds stock, added
     and changed.  ``resolve='best'`` links each record to one entity; ``'all'`` links it to
-    every same-name entity."""
+    every same-name entity.
+
+    The store is decoded once into its link view; with ``materialize`` the view is
+    checkpointed to the shared work folder, so the five steps that read it neither parse
+    the documents again nor depend on a long lineage when an executor is lost.
+    """
     if resolve not in ("best", "all"):
         raise ValueError("resolve is 'best' or 'all'")
     day = F.lit(str(as_of)).cast("date")
-    links = stored_links(entities, prop)
+    view = link_view(entities, [prop])
+    if materialize:
+        work_dir(view.sparkSession)
+        view = view.checkpoint()
+    links = stored_links(view, prop)
     fresh = link_sets(refresh_links(links, source))
-    stock = reconcile(stored_link_sets(entities, prop), fresh, as_of)
+    stock = reconcile(stored_link_sets(view, prop), fresh, as_of)
     unlinked = unlinked_records(source, links)
-    index = name_index(entities)
+    index = name_index(view)
     matched = best_match(unlinked, index) if resolve == "best" else all_matches(unlinked, index)
     added = link_sets(matched)
     changed = changed_link_sets(stock, added, as_of)

@@ -56,9 +56,11 @@ def store_keys(store: DataFrame) -> DataFrame:
 def shop_entities(shop_lines: DataFrame, store: DataFrame) -> DataFrame:
     """Shop entities with their company id and name (NULL when the company is unknown).
 
-    Repeated shop rows count once; a company with several names gives a row per name.
+    A company with several names gives a row per name.  Repeated shop rows give repeated
+    output rows, which the caller's final de-duplication removes; shuffling whole shop
+    documents to de-duplicate them first is not needed.
     """
-    shops = shop_rows(shop_lines.distinct())
+    shops = shop_rows(shop_lines)
     named = shops.select(
         "kgid",
         F.concat(F.lit(SHOP_PREFIX), F.col("shop_id")).alias("local_id"),
@@ -106,13 +108,13 @@ def shop_documents(entities: DataFrame) -> DataFrame:
 def matched_rows(shop_lines: DataFrame, store: DataFrame) -> DataFrame:
     """Shop rows paired with every stored document of their company (exact key match)."""
     companies = store.select(F.col("key").alias("kgid"), F.col("doc").alias("company_doc"))
-    return shop_lines.distinct().join(companies, "kgid", "inner").select("kgid", "doc", "company_doc").distinct()
+    return shop_lines.join(companies, "kgid", "inner").select("kgid", "doc", "company_doc").distinct()
 
 
 def orphan_rows(shop_lines: DataFrame, store: DataFrame) -> DataFrame:
     """Distinct shop rows whose company key is not in the store."""
     keys = store_keys(store).select(F.col("key").alias("kgid"))
-    return shop_lines.distinct().join(keys, "kgid", "left_anti")
+    return shop_lines.join(keys, "kgid", "left_anti").distinct()
 
 
 def missing_keys(shop_lines: DataFrame, store: DataFrame) -> DataFrame:

@@ -42,16 +42,21 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 
 def link_groups(spark: SparkSession, root: str) -> DataFrame:
-    """``(group, member)``: stored links of the three properties plus the review additions."""
-    ents = entity_docs(read_table(spark, root, "kg_store"))
+    """``(group, member)``: stored links of the three properties plus the review additions.
+
+    The store is decoded once into its link view, checkpointed to the work folder, and
+    every link property and the review name matching read that view.
+    """
+    work_dir(spark)
+    view = L.link_view(entity_docs(read_table(spark, root, "kg_store")), LINK_PROPS).checkpoint()
     stored = None
     for prop in LINK_PROPS:
-        part = L.stored_links(ents, prop).select(
+        part = L.stored_links(view, prop).select(
             F.concat_ws(":", F.lit(prop), F.col("ext_id")).alias("group"), F.col("kg_id").alias("member")
         )
         stored = part if stored is None else stored.unionByName(part)
-    links = L.stored_links(ents, L.REVIEW_PROP)
-    added = L.all_matches(L.unlinked_records(review_source(spark, root), links), L.name_index(ents))
+    links = L.stored_links(view, L.REVIEW_PROP)
+    added = L.all_matches(L.unlinked_records(review_source(spark, root), links), L.name_index(view))
     extra = added.select(
         F.concat_ws(":", F.lit(L.REVIEW_PROP), F.col("ext_id")).alias("group"), F.col("kg_id").alias("member")
     )
@@ -60,7 +65,6 @@ def link_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_link_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Entities in components of two or more, with the component's smallest id and size."""
-    work_dir(spark)
     comps = connected_components(link_groups(spark, root))
     sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (

@@ -19,7 +19,7 @@ _RULE_CACHE: dict[tuple, object] = {}
 
 def cached_rules(spark, root: str, name: str, build):
     """A rule object built once per session and rule folder (rule tables are fixed inputs)."""
-    key = (spark.sparkContext.applicationId, root, name)
+    key = (spark.conf.get("spark.app.id", None) or id(spark), root, name)
     if key not in _RULE_CACHE:
         _RULE_CACHE[key] = build()
     return _RULE_CACHE[key]

@@ -47,10 +47,12 @@ def spread(df: DataFrame) -> DataFrame:
     On a cluster reading many files the scan already has enough splits and this is a
     no-op; it never reduces parallelism.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def table_path(root: str, name: str) -> str:
