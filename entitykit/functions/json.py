@@ -77,10 +77,8 @@ def kind(v: Column) -> Column:
 
 
 def is_string(v: Column) -> Column:
-    """True when the value is a JSON string."""
-    return F.coalesce(
-        (~is_object(v)) & (~is_list(v)) & (F.schema_of_variant(v) == "STRING"), F.lit(False)
-    )
+    """True when the value is a JSON string (the schema of a scalar is one word)."""
+    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
 
 
 def text(v: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from entitykit.functions import json as J
 from entitykit.functions import values as V
-from entitykit.session import work_dir
+from entitykit.session import stage
 
 LINK_SOURCE = "cmpt-IDMapping"
 LINK_TYPE = "organization"
@@ -261,16 +261,15 @@ def map_ids(
     every same-name entity.
 
     The store is decoded once into its link view; with ``materialize`` the view is
-    checkpointed to the shared work folder, so the five steps that read it neither parse
-    the documents again nor depend on a long lineage when an executor is lost.
+    written to the shared work folder, so the five steps that read it neither parse the
+    documents again nor depend on a long lineage when an executor is lost.
     """
     if resolve not in ("best", "all"):
         raise ValueError("resolve is 'best' or 'all'")
     day = F.lit(str(as_of)).cast("date")
     view = link_view(entities, [prop])
     if materialize:
-        work_dir(view.sparkSession)
-        view = view.checkpoint()
+        view = stage(view, "link-view")
     links = stored_links(view, prop)
     fresh = link_sets(refresh_links(links, source))
     stock = reconcile(stored_link_sets(view, prop), fresh, as_of)

@@ -5,8 +5,8 @@ graph is kept bipartite (entity to link group) instead of emitting every pair of
 so a link shared by a third of all entities costs one row per entity, not a quadratic
 number of pairs.  Components are found by min-label propagation: each round a group
 takes the smallest label of its entities and each entity the smallest label of its
-groups, until no label changes.  Each round's labels are checkpointed to the shared
-work folder, which cuts the lineage and lets a lost executor recompute only one round.
+groups, until no label changes.  Each round's labels are written to the shared work
+folder, which cuts the lineage and lets a lost executor cost only one round.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from entitykit.operators import linking as L
 from entitykit.operators.documents import entity_docs
 from entitykit.plans.linking import review_source
-from entitykit.session import work_dir
+from entitykit.session import stage
 from entitykit.sources.tables import read_table
 
 LINK_PROPS = [L.PARTNER_PROP, L.CRM_PROP, L.REVIEW_PROP]
@@ -28,14 +28,17 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     ``memberships`` holds ``(group, member)`` rows; members sharing a group are connected.
     """
-    pairs = memberships.select("group", "member").distinct()
+    pairs = stage(memberships.select("group", "member").distinct(), "cluster-pairs")
     labels = pairs.select("member").distinct().withColumn("label", F.col("member"))
     while True:
         group_label = pairs.join(labels, "member").groupBy("group").agg(F.min("label").alias("glabel"))
         proposed = pairs.join(group_label, "group").groupBy("member").agg(F.min("glabel").alias("proposed"))
-        updated = labels.join(proposed, "member").select(
-            "member", F.least("label", "proposed").alias("label"), (F.col("proposed") < F.col("label")).alias("_moved")
-        ).checkpoint()
+        updated = stage(
+            labels.join(proposed, "member").select(
+                "member", F.least("label", "proposed").alias("label"), (F.col("proposed") < F.col("label")).alias("_moved")
+            ),
+            "cluster-labels",
+        )
         if updated.where("_moved").limit(1).count() == 0:
             return updated.select("member", "label")
         labels = updated.select("member", "label")
@@ -44,11 +47,10 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def link_groups(spark: SparkSession, root: str) -> DataFrame:
     """``(group, member)``: stored links of the three properties plus the review additions.
 
-    The store is decoded once into its link view, checkpointed to the work folder, and
+    The store is decoded once into its link view, written to the work folder, and
     every link property and the review name matching read that view.
     """
-    work_dir(spark)
-    view = L.link_view(entity_docs(read_table(spark, root, "kg_store")), LINK_PROPS).checkpoint()
+    view = stage(L.link_view(entity_docs(read_table(spark, root, "kg_store")), LINK_PROPS), "cluster-view")
     stored = None
     for prop in LINK_PROPS:
         part = L.stored_links(view, prop).select(

@@ -49,3 +49,15 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the work folder, for one run of one job."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(df, label: str):
+    """Writes ``df`` as Parquet below the work folder and returns the table read back.
+
+    Used where several steps read one intermediate result: it is computed once, the
+    lineage is cut, and a lost executor costs a re-read instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
