@@ -39,16 +39,18 @@ def check_documents(store: DataFrame) -> DataFrame:
 
 
 def canonical_doc(doc: Column) -> Column:
-    """JSON text with keys in order for documents that parse; the raw text otherwise."""
+    """Digest of the JSON value (keys in order) for documents that parse, of the text otherwise."""
     v = J.parse(doc)
-    return F.when(v.isNotNull(), F.concat(F.lit("j"), J.compact(v))).otherwise(F.concat(F.lit("t"), doc))
+    text = F.when(v.isNotNull(), F.concat(F.lit("j"), J.compact(v))).otherwise(F.concat(F.lit("t"), doc))
+    return F.sha2(text, 256)
 
 
 def distinct_documents(store: DataFrame) -> DataFrame:
     """One row per distinct ``(key, document)``; documents compare as JSON values.
 
-    Two different documents under one key both stay.  The aggregation is partial before
-    the shuffle, so a key repeated many times is collapsed on the map side.
+    Two different documents under one key both stay.  Groups are keyed by a SHA-256
+    digest of the canonical JSON, so only one copy of each document text is shuffled, and
+    the aggregation is partial before the shuffle, so repeats collapse on the map side.
     """
     return (
         store.select("key", "doc", canonical_doc(F.col("doc")).alias("_canon"))
@@ -92,23 +94,30 @@ def value_shape(pv: Column) -> Column:
 
 
 def decode_properties(store: DataFrame) -> DataFrame:
-    """Typed per-property view: value shape, history length and update time."""
-    docs = parsed(store.distinct())
-    props = property_rows(docs).where(~F.col("prop").startswith("@"))
+    """Typed per-property view: value shape, history length and update time.
+
+    Repeated store rows count once; they are recognised by a digest of the document text
+    after the narrow rows are computed, so documents are never shuffled.
+    """
+    docs = parsed(store.withColumn("_doc_id", F.sha2("doc", 256)), keep=("key", "_doc_id"))
+    props = property_rows(docs, keep=("key", "_doc_id")).where(~F.col("prop").startswith("@"))
     pv = F.col("pv")
-    return props.select(
+    rows = props.select(
         "key",
+        "_doc_id",
         "prop",
         value_shape(pv).alias("shape"),
         F.size(J.as_list(J.get(pv, "@history"))).alias("_n"),
         J.text(J.get(pv, "@updateTime")).alias("update_time"),
     ).select(
         "key",
+        "_doc_id",
         "prop",
         "shape",
         F.when(F.col("_n") >= 0, F.col("_n")).cast("int").alias("history"),
         "update_time",
     )
+    return rows.distinct().drop("_doc_id")
 
 
 # ------------------------------------------------------------------ value extraction

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from entitykit.operators import linking as L
 from entitykit.operators.documents import entity_docs
-from entitykit.session import fresh_dir
+from entitykit.session import fresh_dir, stage
 from entitykit.sources.sinks import write_keyed_lines
 from entitykit.sources.tables import read_table
 
@@ -69,16 +69,16 @@ def unlinked_partner_records(spark: SparkSession, root: str) -> DataFrame:
 
 def partner_name_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Unlinked partner records paired with every same-name index row."""
-    ents = _entities(spark, root)
-    unlinked = L.unlinked_records(partner_source(spark, root), L.stored_links(ents, L.PARTNER_PROP))
-    return L.name_candidates(unlinked, L.name_index(ents))
+    view = L.link_view(_entities(spark, root), [L.PARTNER_PROP])
+    unlinked = L.unlinked_records(partner_source(spark, root), L.stored_links(view, L.PARTNER_PROP))
+    return L.name_candidates(unlinked, L.name_index(view))
 
 
 def best_partner_match(spark: SparkSession, root: str) -> DataFrame:
     """One entity per unlinked partner record, by the fixed candidate order."""
-    ents = _entities(spark, root)
-    unlinked = L.unlinked_records(partner_source(spark, root), L.stored_links(ents, L.PARTNER_PROP))
-    return L.best_match(unlinked, L.name_index(ents))
+    view = L.link_view(_entities(spark, root), [L.PARTNER_PROP])
+    unlinked = L.unlinked_records(partner_source(spark, root), L.stored_links(view, L.PARTNER_PROP))
+    return L.best_match(unlinked, L.name_index(view))
 
 
 def entity_partner_link_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -88,9 +88,9 @@ def entity_partner_link_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_partner_links(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per entity with stored partner links: the stored set or its refreshed replacement."""
-    ents = _entities(spark, root)
-    fresh = L.link_sets(L.refresh_links(L.stored_links(ents, L.PARTNER_PROP), partner_source(spark, root)))
-    return L.reconcile(L.stored_link_sets(ents, L.PARTNER_PROP), fresh, as_of)
+    view = L.link_view(_entities(spark, root), [L.PARTNER_PROP])
+    fresh = L.link_sets(L.refresh_links(L.stored_links(view, L.PARTNER_PROP), partner_source(spark, root)))
+    return L.reconcile(L.stored_link_sets(view, L.PARTNER_PROP), fresh, as_of)
 
 
 def map_source_ids(spark: SparkSession, root: str, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -154,12 +154,13 @@ def next_store_version(spark: SparkSession, store: DataFrame, source_df: DataFra
 
 def link_coverage_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per source: records linked, matchable by name, unmatched, and entities holding links."""
-    ents = _entities(spark, root)
-    index_names = L.name_index(ents).select("name").distinct()
+    props = [prop for _, prop, _ in SOURCES.values()]
+    view = stage(L.link_view(_entities(spark, root), props), "coverage-view")
+    index_names = L.name_index(view).select("name").distinct()
     out = None
     for name, (scan, prop, _) in SOURCES.items():
         src = scan(spark, root)
-        links = L.stored_links(ents, prop)
+        links = L.stored_links(view, prop)
         linked_ids = links.select("ext_id").distinct()
         flagged = (
             src.join(linked_ids.withColumn("_linked", F.lit(True)), "ext_id", "left")
