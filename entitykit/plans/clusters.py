@@ -27,18 +27,26 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """``(member, label)`` where ``label`` is the smallest member of its component.
 
     ``memberships`` holds ``(group, member)`` rows; members sharing a group are connected.
+    Each round a group takes the smallest label of its members and each member the
+    smallest label of its groups; then every member jumps to its label's label.  Labels
+    only ever name members of the same component, so the jump is safe, and it halves the
+    distance to the component's smallest member each round: a chain of n entities
+    settles in about log2(n) rounds instead of n.
     """
     pairs = stage(memberships.select("group", "member").distinct(), "cluster-pairs")
     labels = pairs.select("member").distinct().withColumn("label", F.col("member"))
     while True:
         group_label = pairs.join(labels, "member").groupBy("group").agg(F.min("label").alias("glabel"))
         proposed = pairs.join(group_label, "group").groupBy("member").agg(F.min("glabel").alias("proposed"))
-        updated = stage(
-            labels.join(proposed, "member").select(
-                "member", F.least("label", "proposed").alias("label"), (F.col("proposed") < F.col("label")).alias("_moved")
-            ),
-            "cluster-labels",
+        moved = labels.join(proposed, "member").select(
+            "member", F.least("label", "proposed").alias("label"), (F.col("proposed") < F.col("label")).alias("_moved")
         )
+        hop = moved.select(F.col("member").alias("label"), F.col("label").alias("_via"))
+        jumped = moved.join(hop, "label", "left").select(
+            "member", F.least("label", F.coalesce("_via", "label")).alias("label"),
+            (F.col("_moved") | F.coalesce(F.col("_via") < F.col("label"), F.lit(False))).alias("_moved"),
+        )
+        updated = stage(jumped, "cluster-labels")
         if updated.where("_moved").limit(1).count() == 0:
             return updated.select("member", "label")
         labels = updated.select("member", "label")
