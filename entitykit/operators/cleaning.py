@@ -7,8 +7,9 @@ shuffled; a document is parsed once and written back as compact JSON.
 
 Order for versioned entities: blanks and general text, then the property's rule (dates,
 money, status, names, organisation type, codes, HTML), markup values dropped, then
-history repair: identical entries removed (the last kept), empty member lists reopened,
-and current values rebuilt for the properties the repair touched.
+history repair: identical entries removed (the last kept), stints of one officer or
+shareholder merged across overlaps and gaps of up to 14 days, empty member lists
+reopened, and current values rebuilt for the properties the repair touched.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from entitykit.functions import json as J
 from entitykit.functions import text as T
 from entitykit.functions import values as V
-from entitykit.operators.history import surviving_positions
+from entitykit.operators.history import merge_stints, surviving_positions
 
 NAME_PROPS = ["P00000001", "P00000100"]
 MEMBER_PROPS = ["P00000015", "P00000018"]
@@ -164,12 +165,14 @@ def _stage_history(prop: Column, c: Column) -> Column:
 
     def repair(kept: Column) -> Column:
         deduped = F.size(kept) < F.size(c["cleaned_hist"])
-        reopen = c["member"] & (F.size(c["items"]) == 0) & (F.size(kept) > 0)
-        repaired = F.when(reopen, F.transform(kept, _reopen)).otherwise(kept)
+        merged = F.when(c["member"], merge_stints(kept)).otherwise(kept)
+        merged_some = F.size(merged) < F.size(kept)
+        reopen = c["member"] & (F.size(c["items"]) == 0) & (F.size(merged) > 0)
+        repaired = F.when(reopen, F.transform(merged, _reopen)).otherwise(merged)
         return F.struct(
             c["pv"].alias("pv"), c["val"].alias("val"), c["hist"].alias("hist"), c["items"].alias("items"),
             c["is_str"].alias("is_str"), c["new_val"].alias("new_val"), c["keep_empty"].alias("keep_empty"),
-            repaired.alias("repaired"), (deduped | reopen).alias("touched"),
+            repaired.alias("repaired"), (deduped | merged_some | reopen).alias("touched"),
         )
 
     kept = F.transform(surviving_positions(c["cleaned_hist"]), lambda i: F.get(c["cleaned_hist"], i))

@@ -1,6 +1,7 @@
 """History repair on made-up member histories: tenure merging, de-duplication, reopening."""
 
 import datetime as dt
+import json
 
 from conftest import doc
 from entitykit.operators import history as H
@@ -57,3 +58,17 @@ def test_reopen_and_rebuild(spark):
     cur = {r.prop: r for r in H.rebuild_current(store(spark, [d])).collect()}
     assert (cur["P00000001"].value, cur["P00000001"].update_time) == ("b", "u2")
     assert cur["P00000015"].members == ['{"@updateTime":"2020-01-01","P00000019":"甲"}']
+
+
+def test_stints_merge_inside_a_document(spark):
+    from pyspark.sql import functions as F
+
+    from entitykit.functions import json as J
+
+    hist = [stint("2019-01-01", "2019-06-01"), stint("2019-06-10", "2019-12-01"), stint("2010-01-01", "2011-01-01", "乙"),
+            stint("2019-11-01", "unknown"), 5]
+    df = spark.createDataFrame([(doc(hist),)], "h string").select(J.as_list(F.parse_json("h")).alias("h"))
+    out = [json.loads(x) for x in df.select(F.transform(H.merge_stints(F.col("h")), lambda e: F.to_json(e))).first()[0]]
+    assert out[0]["@startTime"] == "2019-01-01" and out[0]["@endTime"] == "unknown"
+    assert out[1]["P00000019"] == "乙" and out[1]["@endTime"] == "2011-01-01"
+    assert out[2] == 5 and len(out) == 3
