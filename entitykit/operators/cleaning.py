@@ -165,15 +165,18 @@ def _stage_history(prop: Column, c: Column) -> Column:
 
     def repair(kept: Column) -> Column:
         deduped = F.size(kept) < F.size(c["cleaned_hist"])
-        merged = F.when(c["member"], merge_stints(kept)).otherwise(kept)
-        merged_some = F.size(merged) < F.size(kept)
-        reopen = c["member"] & (F.size(c["items"]) == 0) & (F.size(merged) > 0)
-        repaired = F.when(reopen, F.transform(merged, _reopen)).otherwise(merged)
-        return F.struct(
-            c["pv"].alias("pv"), c["val"].alias("val"), c["hist"].alias("hist"), c["items"].alias("items"),
-            c["is_str"].alias("is_str"), c["new_val"].alias("new_val"), c["keep_empty"].alias("keep_empty"),
-            repaired.alias("repaired"), (deduped | merged_some | reopen).alias("touched"),
-        )
+
+        def after_merge(merged: Column) -> Column:
+            merged_some = F.size(merged) < F.size(kept)
+            reopen = c["member"] & (F.size(c["items"]) == 0) & (F.size(merged) > 0)
+            repaired = F.when(reopen, F.transform(merged, _reopen)).otherwise(merged)
+            return F.struct(
+                c["pv"].alias("pv"), c["val"].alias("val"), c["hist"].alias("hist"), c["items"].alias("items"),
+                c["is_str"].alias("is_str"), c["new_val"].alias("new_val"), c["keep_empty"].alias("keep_empty"),
+                repaired.alias("repaired"), (deduped | merged_some | reopen).alias("touched"),
+            )
+
+        return J.let(F.when(c["member"], merge_stints(kept)).otherwise(kept), after_merge)
 
     kept = F.transform(surviving_positions(c["cleaned_hist"]), lambda i: F.get(c["cleaned_hist"], i))
     return J.let(kept, repair)

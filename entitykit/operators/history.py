@@ -252,21 +252,13 @@ def merge_stints(hist: Column, gap_days: int = MERGE_GAP_DAYS) -> Column:
             i.alias("i"),
         ),
     )
-    objects = F.array_sort(F.filter(keyed, lambda x: x["m"].isNotNull()))
 
-    def step(acc, x):
-        last = F.get(acc, F.size(acc) - 1)
-        joins = (F.size(acc) > 0) & (last["m"] == x["m"]) & (x["s"] <= last["e"] + gap_days)
-        merged = F.struct(last["m"].alias("m"), last["s"].alias("s"), F.greatest(last["e"], x["e"]).alias("e"),
-                          F.least(last["i"], x["i"]).alias("i"))
-        return F.when(joins, F.concat(F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))), F.array(merged))).otherwise(
-            F.concat(acc, F.array(x))
-        )
-
-    stints = F.aggregate(objects, F.array().cast(f"array<{_STINT}>"), step)
-    others = F.transform(F.filter(keyed, lambda x: x["m"].isNull()), lambda x: F.struct(
-        F.lit(None).cast("string").alias("m"), x["s"], x["e"], x["i"]))
-    ordered = F.array_sort(F.concat(stints, others), lambda a, b: a["i"] - b["i"])
+    def fold(keyed: Column) -> Column:
+        objects = F.array_sort(F.filter(keyed, lambda x: x["m"].isNotNull()))
+        stints = F.aggregate(objects, F.array().cast(f"array<{_STINT}>"), _merge_step(gap_days))
+        others = F.transform(F.filter(keyed, lambda x: x["m"].isNull()), lambda x: F.struct(
+            F.lit(None).cast("string").alias("m"), x["s"], x["e"], x["i"]))
+        return F.array_sort(F.concat(stints, others), lambda a, b: a["i"] - b["i"])
 
     def rebuild(x):
         e = F.get(hist, x["i"])
@@ -277,4 +269,17 @@ def merge_stints(hist: Column, gap_days: int = MERGE_GAP_DAYS) -> Column:
         rest = F.map_filter(J.as_object(e), lambda k, _: ~k.isin("@startTime", "@endTime"))
         return F.when(x["m"].isNull(), e).otherwise(F.parse_json(F.to_json(F.map_concat(rest, bounds))))
 
-    return F.transform(ordered, rebuild)
+    return F.transform(J.let(keyed, fold), rebuild)
+
+
+def _merge_step(gap_days: int):
+    def step(acc, x):
+        last = F.get(acc, F.size(acc) - 1)
+        joins = (F.size(acc) > 0) & (last["m"] == x["m"]) & (x["s"] <= last["e"] + gap_days)
+        merged = F.struct(last["m"].alias("m"), last["s"].alias("s"), F.greatest(last["e"], x["e"]).alias("e"),
+                          F.least(last["i"], x["i"]).alias("i"))
+        return F.when(joins, F.concat(F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))), F.array(merged))).otherwise(
+            F.concat(acc, F.array(x))
+        )
+
+    return step
