@@ -26,11 +26,11 @@ OFFICER_LIST_PROP = "P00000015"
 LAWYER_PREFIX = "Lawyer:"
 LAWYER_TYPE = ["person", "lawyer"]
 
-_ORDERED = (
+ORDERED_SCHEMA = (
     "struct<crawler_task_info: map<string,variant>, basic_lawyer_info: map<string,variant>, "
     "major_person: array<string>>"
 )
-_LAWYER_LIST = "struct<basic_lawyer_info: struct<lawyerList: array<string>>>"
+LAWYER_LIST_SCHEMA = "struct<basic_lawyer_info: struct<lawyerList: array<string>>>"
 
 
 def record_text(line: Column) -> Column:
@@ -111,7 +111,7 @@ def map_fields(entries: Column, aliases: dict[str, str], keep: str = "last") ->
 
 def ordered(df: DataFrame) -> DataFrame:
     """Adds ``_o``: the record's header, payload and officer list in document order."""
-    return df.withColumn("_o", F.from_json(F.col("record"), _ORDERED))
+    return df.withColumn("_o", F.from_json(F.col("record"), ORDERED_SCHEMA))
 
 
 def aliased_fields(admitted: DataFrame, aliases: dict[str, str]) -> DataFrame:
@@ -138,8 +138,8 @@ def member_lists(admitted: DataFrame) -> DataFrame:
     Columns: ds, kg_id, task_id, list_prop, pos, member (raw JSON text of the member).
     """
     ok = admitted.where(F.col("reject").isNull() & F.col("model").isin(LAWYER_MODEL, OFFICER_MODEL))
-    lawyers = F.from_json(F.col("record"), _LAWYER_LIST)["basic_lawyer_info"]["lawyerList"]
-    officers = F.from_json(F.col("record"), _ORDERED)["major_person"]
+    lawyers = F.from_json(F.col("record"), LAWYER_LIST_SCHEMA)["basic_lawyer_info"]["lawyerList"]
+    officers = F.from_json(F.col("record"), ORDERED_SCHEMA)["major_person"]
     lst = F.when(F.col("model") == LAWYER_MODEL, lawyers).otherwise(officers)
     prop = F.when(F.col("model") == LAWYER_MODEL, F.lit(LAWYER_LIST_PROP)).otherwise(F.lit(OFFICER_LIST_PROP))
     return ok.select("ds", "kg_id", "task_id", prop.alias("list_prop"), F.posexplode(lst).alias("pos", "member"))
@@ -158,7 +158,7 @@ def aliased_members(members: DataFrame, aliases: dict[str, str]) -> DataFrame:
     )
 
 
-def _prop_value(props: Column, prop: str) -> Column:
+def prop_value(props: Column, prop: str) -> Column:
     """The Variant value of ``prop`` in an ``array<struct<prop, field, value>>``."""
     hit = F.filter(props, lambda x: x["prop"] == prop)
     return F.get(hit, 0)["value"]
@@ -186,10 +186,10 @@ def lawyers(admitted: DataFrame, aliases: dict[str, str]) -> DataFrame:
     m = F.col("_m")
     raw = mapped.select(
         "ds",
-        licence_text(_prop_value(m, "P00000065")).alias("licence"),
-        J.text(_prop_value(m, "P00000019")).alias("_name"),
-        J.text(_prop_value(m, "P00000001")).alias("_firm"),
-        J.text(_prop_value(m, "P00000022")).alias("_id_type"),
+        licence_text(prop_value(m, "P00000065")).alias("licence"),
+        J.text(prop_value(m, "P00000019")).alias("_name"),
+        J.text(prop_value(m, "P00000001")).alias("_firm"),
+        J.text(prop_value(m, "P00000022")).alias("_id_type"),
     ).where(F.col("licence").isNotNull())
     rows = raw.select(
         "ds",
@@ -221,8 +221,8 @@ def lawyer_documents(people: DataFrame) -> DataFrame:
 def member_field_values(crawl: DataFrame) -> DataFrame:
     """Every field value of every member record of records that parse (Variant ``value``)."""
     rec = record_text(F.col("line"))
-    o = F.from_json(rec, _ORDERED)
-    lw = F.from_json(rec, _LAWYER_LIST)["basic_lawyer_info"]["lawyerList"]
+    o = F.from_json(rec, ORDERED_SCHEMA)
+    lw = F.from_json(rec, LAWYER_LIST_SCHEMA)["basic_lawyer_info"]["lawyerList"]
     staged = crawl.select(F.concat(F.coalesce(lw, F.array().cast("array<string>")),
                                    F.coalesce(o["major_person"], F.array().cast("array<string>"))).alias("members"),
                           J.is_object(J.parse(rec)).alias("_ok"))

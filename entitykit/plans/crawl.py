@@ -94,7 +94,7 @@ def approx_distinct_lawyers_per_day(spark: SparkSession, root: str, rsd: float =
     aliases = _aliases(spark, root)
     fields = F.map_entries(F.coalesce(F.from_json(F.col("member"), "map<string,variant>"),
                                       F.create_map().cast("map<string,variant>")))
-    lic = C.licence_text(C._prop_value(C.map_fields(fields, aliases, "last"), "P00000065"))
+    lic = C.licence_text(C.prop_value(C.map_fields(fields, aliases, "last"), "P00000065"))
     days = adm.select("ds").distinct()
     counts = members.select("ds", lic.alias("licence")).groupBy("ds").agg(
         F.approx_count_distinct("licence", rsd).alias("lawyers")
@@ -119,8 +119,8 @@ def clean_records(admitted: DataFrame, aliases: dict[str, str], rules) -> DataFr
     from entitykit.operators.cleaning import clean_flat
 
     ok = admitted.where(F.col("reject").isNull() & F.col("model").isin(C.LAWYER_MODEL, C.OFFICER_MODEL))
-    o = F.from_json(F.col("record"), C._ORDERED)
-    lw = F.from_json(F.col("record"), C._LAWYER_LIST)["basic_lawyer_info"]["lawyerList"]
+    o = F.from_json(F.col("record"), C.ORDERED_SCHEMA)
+    lw = F.from_json(F.col("record"), C.LAWYER_LIST_SCHEMA)["basic_lawyer_info"]["lawyerList"]
     empty = F.create_map().cast("map<string,variant>")
     top = F.concat(
         F.map_entries(F.coalesce(o["crawler_task_info"], empty)),

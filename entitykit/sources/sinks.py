@@ -39,14 +39,6 @@ def write_keyed_lines(
     _writer(df.select(line_col, *partition_by), partition_by, files).text(path)
 
 
-def read_keyed_lines(spark, path: str) -> DataFrame:
-    """Reads ``key<TAB>json`` lines back as ``(key, doc)``, with any partition columns."""
-    raw = spark.read.text(path)
-    parts = F.split(F.col("value"), "\t", 2)
-    others = [c for c in raw.columns if c != "value"]
-    return raw.select(parts.getItem(0).alias("key"), F.get(parts, 1).alias("doc"), *others)
-
-
 def publish(df: DataFrame, sink: dict) -> None:
     """Sends rows with a ``value`` column to the request sink.
 

@@ -112,3 +112,11 @@ def read_rule_file(spark: SparkSession, path: str, columns: list[str], numbered:
     if numbered:
         df = df.withColumn("line_no", F.monotonically_increasing_id())
     return df
+
+
+def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Reads ``key<TAB>json`` lines back as ``(key, doc)``, with any partition columns."""
+    raw = spark.read.text(path)
+    parts = F.split(F.col("value"), "\t", 2)
+    others = [c for c in raw.columns if c != "value"]
+    return raw.select(parts.getItem(0).alias("key"), F.get(parts, 1).alias("doc"), *others)
