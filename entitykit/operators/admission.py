@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitykit.functions import json as J
@@ -51,7 +51,7 @@ ALL_CHECKS = (
 )
 
 
-@dataclass
+@dataclass(frozen=True)
 class AdmissionRules:
     """What the checks compare against: checked properties and allowed values."""
 
@@ -60,6 +60,14 @@ class AdmissionRules:
     date_props: list[str] = field(default_factory=lambda: list(DATE_PROPS))
     duplicate_exempt: list[str] = field(default_factory=lambda: list(DUPLICATE_EXEMPT))
 
+    def signature(self) -> tuple:
+        return (
+            tuple(self.checked_props),
+            tuple((k, tuple(v)) for k, v in sorted(self.vocab.items())),
+            tuple(self.date_props),
+            tuple(self.duplicate_exempt),
+        )
+
 
 def _lits(values: Sequence[str]) -> Column:
     return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
@@ -278,21 +286,7 @@ def violations(
             "_pv",
             J.as_list(J.get(F.col("_pv"), "@history")).alias("_hist"),
         )
-        prop, pv, hist = F.col("_prop"), F.col("_pv"), F.col("_hist")
-        parts = []
-        if "property_shapes" in checks:
-            parts.append(property_shape_check(prop, pv, hist, rules))
-        if "struct_values" in checks:
-            parts.append(struct_value_check(prop, pv, hist))
-        if "vocabulary" in checks:
-            parts.append(vocabulary_check(prop, pv, hist, rules))
-        if "date_values" in checks:
-            parts.append(date_check(prop, pv, hist, rules))
-        if "repeated_members" in checks:
-            parts.append(repeated_member_check(prop, hist))
-        if "duplicate_history" in checks:
-            parts.append(duplicate_history_check(prop, hist, rules))
-        prop_viol = F.when(prop.isNotNull(), F.concat(*parts)).otherwise(_empty())
+        prop_viol = _property_violations(tuple(checks), rules)
         first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
         all_viol = F.concat(F.when(first, F.col("_env")).otherwise(_empty()), prop_viol)
         out = staged.select(*ids, F.inline(all_viol))
@@ -302,6 +296,40 @@ def violations(
     return out.select(*cols)
 
 
+_EXPRESSIONS: dict[tuple, Column] = {}
+
+
+def _property_violations(checks: tuple, rules: AdmissionRules) -> Column:
+    """The per-property violation array for ``checks``, built once per rule set.
+
+    The expression is large; building it goes through thousands of calls into the JVM,
+    so it is kept and reused by every query over the same rules.
+    """
+    spark = SparkSession.getActiveSession()
+    key = (spark.conf.get("spark.app.id", None) if spark else None, checks, rules.signature())
+    if key not in _EXPRESSIONS:
+        _EXPRESSIONS[key] = _build_property_violations(checks, rules)
+    return _EXPRESSIONS[key]
+
+
+def _build_property_violations(checks: tuple, rules: AdmissionRules) -> Column:
+    prop, pv, hist = F.col("_prop"), F.col("_pv"), F.col("_hist")
+    parts = []
+    if "property_shapes" in checks:
+        parts.append(property_shape_check(prop, pv, hist, rules))
+    if "struct_values" in checks:
+        parts.append(struct_value_check(prop, pv, hist))
+    if "vocabulary" in checks:
+        parts.append(vocabulary_check(prop, pv, hist, rules))
+    if "date_values" in checks:
+        parts.append(date_check(prop, pv, hist, rules))
+    if "repeated_members" in checks:
+        parts.append(repeated_member_check(prop, hist))
+    if "duplicate_history" in checks:
+        parts.append(duplicate_history_check(prop, hist, rules))
+    return F.when(prop.isNotNull(), F.concat(*parts)).otherwise(_empty())
+
+
 def violation_report(viol: DataFrame, group_cols: Sequence[str] = ("ds", "hour", "key")) -> DataFrame:
     """Per failing entity, its distinct codes and out-of-vocabulary values, both sorted.
 
