@@ -183,3 +183,25 @@ o AS (
 )
 SELECT ds, outcome, count(*) AS rows FROM o GROUP BY ds, outcome
 """
+
+# DuckDB reference for admit_crawl_records.
+ADMIT_CRAWL_RECORDS_SQL = """
+WITH r AS (SELECT ds, split_part(line, chr(9), 1) AS rec FROM crawl_lines),
+o AS (
+  SELECT ds, rec,
+         CASE WHEN NOT coalesce(json_valid(rec), false) OR json_type(rec) <> 'OBJECT' THEN 'bad_json'
+              WHEN coalesce(json_type(rec, '$.crawler_task_info'), '') <> 'OBJECT' THEN 'no_header'
+              WHEN json_type(rec, '$.task_id') IS NULL
+                   AND coalesce(json_extract_string(rec, '$.crawler_task_info.modelName'), '')
+                       <> 'hkgsxt:basic_enterprise_info' THEN 'no_task_id'
+         END AS reject
+  FROM r
+)
+SELECT ds, reject,
+  CASE WHEN reject IS NULL AND json_type(rec, '$.crawler_task_info.kg_id') = 'VARCHAR' THEN json_extract_string(rec, '$.crawler_task_info.kg_id') END AS kg_id,
+  CASE WHEN reject IS NULL AND json_type(rec, '$.crawler_task_info.crawler_time') = 'VARCHAR' THEN json_extract_string(rec, '$.crawler_task_info.crawler_time') END AS crawler_time,
+  CASE WHEN reject IS NULL AND json_type(rec, '$.crawler_task_info.source') = 'VARCHAR' THEN json_extract_string(rec, '$.crawler_task_info.source') END AS source,
+  CASE WHEN reject IS NULL AND json_type(rec, '$.crawler_task_info.modelName') = 'VARCHAR' THEN json_extract_string(rec, '$.crawler_task_info.modelName') END AS model,
+  CASE WHEN reject IS NULL THEN CASE WHEN coalesce(contains(json_extract_string(rec, '$.crawler_task_info.modelName'), '12348'), false) AND json_type(rec, '$.crawler_task_info.modelName') = 'VARCHAR' THEN 'lawfirm' ELSE 'registrationCompany' END END AS entity_type
+FROM o
+"""

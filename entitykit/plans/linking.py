@@ -197,3 +197,16 @@ SELECT CAST(id AS VARCHAR) AS ext_id, COALESCE(name, 'NONE') AS name
 FROM partner_companies
 WHERE certification = 1 AND status <> 2 AND COALESCE(name, 'NONE') <> ''
 """
+
+# DuckDB reference for stored_partner_links.
+STORED_PARTNER_LINKS_SQL = """
+WITH docs AS (
+  SELECT json_extract_string(doc, '$."@kg_id"') AS kg_id, doc FROM kg_store
+  WHERE coalesce(json_valid(doc), false) AND json_type(doc) = 'OBJECT' AND json_type(doc, '$."@kg_id"') = 'VARCHAR'
+), items AS (
+  SELECT kg_id, unnest(json_extract(doc, '$.P00000093."@value"[*]')) AS item FROM docs
+  WHERE json_type(doc, '$.P00000093."@value"') = 'ARRAY'
+)
+SELECT DISTINCT CASE WHEN json_type(item, '$.id') = 'VARCHAR' THEN json_extract_string(item, '$.id') ELSE json_extract(item, '$.id')::VARCHAR END AS ext_id, kg_id
+FROM items WHERE json_type(item) = 'OBJECT' AND json_type(item, '$.id') IS NOT NULL AND json_type(item, '$.id') <> 'NULL'
+"""

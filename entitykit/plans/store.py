@@ -32,3 +32,16 @@ def decode_entity_properties(spark: SparkSession, root: str) -> DataFrame:
 def write_store_lines(store: DataFrame, out_root: str, files: int | None = None) -> None:
     """Writes a store as line files, replacing the previous version at ``out_root``."""
     write_keyed_lines(D.keyed_lines(store), out_root, files=files)
+
+
+# DuckDB reference for parse_store_documents.
+PARSE_STORE_DOCUMENTS_SQL = """
+WITH p AS (
+  SELECT key, CASE WHEN coalesce(json_valid(doc), false) THEN json_type(doc) = 'OBJECT' ELSE false END AS ok, doc
+  FROM kg_store
+), k AS (
+  SELECT key, ok, CASE WHEN ok AND json_type(doc, '$."@kg_id"') = 'VARCHAR' THEN json_extract_string(doc, '$."@kg_id"') END AS kg_id
+  FROM p
+)
+SELECT key, ok, kg_id, coalesce(kg_id = key, false) AS matches FROM k
+"""

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from entitykit.plans import admission, backups, cleaning, codes, crawl, linking, shops
+from entitykit.plans import admission, backups, cleaning, codes, crawl, linking, shops, store
 
 PAIRS = [
     (linking.partner_source_records, linking.PARTNER_SOURCE_RECORDS_SQL),
@@ -24,6 +24,9 @@ PAIRS = [
     (cleaning.drop_markup_values, cleaning.DROP_MARKUP_VALUES_SQL),
     (cleaning.canonical_status, cleaning.CANONICAL_STATUS_SQL),
     (cleaning.screen_credit_codes, cleaning.SCREEN_CREDIT_CODES_SQL),
+    (crawl.admit_crawl_records, crawl.ADMIT_CRAWL_RECORDS_SQL),
+    (store.parse_store_documents, store.PARSE_STORE_DOCUMENTS_SQL),
+    (linking.stored_partner_links, linking.STORED_PARTNER_LINKS_SQL),
 ]
 
 
