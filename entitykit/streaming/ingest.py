@@ -16,6 +16,8 @@ from entitykit import rules as R
 from entitykit.operators import crawl as C
 from entitykit.plans.crawl import LAWYER_COLUMNS, LAWYER_SCHEMA
 from entitykit.session import fresh_dir
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 from entitykit.sources.tables import read_table, stream_table
 
 LATE_DAYS = "2 days"
@@ -35,13 +37,16 @@ def start_ingest_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files: int | None = None,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Starts the stream: crawl lines in, lawyer rows appended per landing day."""
     aliases = R.alias_map(read_table(spark, rules_root, "field_aliases"))
     stream = stream_table(spark, source_root, "crawl_lines", max_files=max_files)
+    # one file per landing day and micro-batch instead of one per task and day
     writer = (
         stream_lawyers(stream, aliases)
         .drop("landed")
+        .repartition("ds")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", out_path)
@@ -49,6 +54,9 @@ def start_ingest_stream(
         .partitionBy("ds")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    if rocksdb_state:
+        # large de-duplication state lives off-heap in RocksDB rather than in executor memory
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return writer.start()
 
 

@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from entitykit.operators.admission import AdmissionRules, violations
 from entitykit.plans.admission import VIOLATION_KEY, VIOLATION_SCHEMA, admission_rules
 from entitykit.session import fresh_dir
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 from entitykit.sources.tables import stream_table
 
 
@@ -31,12 +33,15 @@ def start_validate_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files: int | None = None,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Starts the stream: landed refresh rows in, violation rows appended to Parquet."""
     rules = admission_rules(spark, rules_root)
     stream = stream_table(spark, source_root, "kg_refresh", max_files=max_files)
+    # one file per landed hour and micro-batch instead of one per task and day
     writer = (
         stream_violations(stream, rules)
+        .repartition("ds", "hour")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", out_path)
@@ -44,6 +49,9 @@ def start_validate_stream(
         .partitionBy("ds")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    if rocksdb_state:
+        # large de-duplication state lives off-heap in RocksDB rather than in executor memory
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return writer.start()
 
 
