@@ -99,7 +99,7 @@ def _clean_record(prop: Column, r: Column) -> Column:
         F.map_filter(obj, lambda k, x: ~J.is_null(x)),
         lambda k, x: F.when(k.startswith("@"), x).otherwise(_string_rule(x, lambda s: field_rule(prop, k, s))),
     )
-    return F.when(obj.isNotNull(), F.parse_json(F.to_json(cleaned))).otherwise(r)
+    return F.when(obj.isNotNull(), F.to_variant_object(cleaned)).otherwise(r)
 
 
 def _clean_entry(prop: Column, e: Column, rules: CleaningRules) -> Column:
@@ -111,7 +111,7 @@ def _clean_entry(prop: Column, e: Column, rules: CleaningRules) -> Column:
             k == "@value", _string_rule(x, lambda s: F.coalesce(value_rule(prop, s, rules, top_level=False), F.lit("NONE")))
         ).when(k.startswith("@"), x).otherwise(_string_rule(x, lambda s: field_rule(prop, k, s))),
     )
-    return F.when(obj.isNotNull(), F.parse_json(F.to_json(cleaned))).otherwise(e)
+    return F.when(obj.isNotNull(), F.to_variant_object(cleaned)).otherwise(e)
 
 
 def _reopen(e: Column) -> Column:
@@ -119,7 +119,7 @@ def _reopen(e: Column) -> Column:
     reopened = F.map_concat(
         F.map_filter(obj, lambda k, _: k != "@endTime"), F.create_map(F.lit("@endTime"), _var(F.lit("unknown")))
     )
-    return F.when(obj.isNotNull(), F.parse_json(F.to_json(reopened))).otherwise(e)
+    return F.when(obj.isNotNull(), F.to_variant_object(reopened)).otherwise(e)
 
 
 def _is_open(e: Column) -> Column:
@@ -149,7 +149,7 @@ def _stage_values(prop: Column, b: Column, rules: CleaningRules) -> Column:
     new_val = (
         F.when(b["is_str"], _var(value_rule(prop, b["s"], rules)))
         .when(money_number, _var(V.money_parts(F.concat(J.compact(b["val"]), F.lit("万元")))["text"]))
-        .when(b["items"].isNotNull(), F.parse_json(F.to_json(F.transform(b["items"], lambda r: _clean_record(prop, r)))))
+        .when(b["items"].isNotNull(), F.to_variant_object(F.transform(b["items"], lambda r: _clean_record(prop, r))))
         .otherwise(b["val"])
     )
     cleaned_hist = F.transform(b["hist"], lambda e: _clean_entry(prop, e, rules))
@@ -199,14 +199,14 @@ def _assemble(d: Column) -> Column:
     def build(fv: Column) -> Column:
         with_val = F.when(fv.isNotNull() & ~J.is_null(fv), F.map_concat(rest, F.create_map(F.lit("@value"), fv))).otherwise(rest)
         out = F.when(
-            d["hist"].isNotNull(), F.map_concat(with_val, F.create_map(F.lit("@history"), F.parse_json(F.to_json(repaired))))
+            d["hist"].isNotNull(), F.map_concat(with_val, F.create_map(F.lit("@history"), F.to_variant_object(repaired)))
         ).otherwise(with_val)
         emptied = (
             (d["hist"].isNotNull() & (F.size(repaired) == 0) & ~d["keep_empty"])
             | J.is_null(d["val"])
             | (d["is_str"] & d["new_val"].isNull())
         )
-        return F.when(emptied, F.lit(None).cast("variant")).otherwise(F.parse_json(F.to_json(out)))
+        return F.when(emptied, F.lit(None).cast("variant")).otherwise(F.to_variant_object(out))
 
     return J.let(final_val, build)
 
@@ -228,7 +228,9 @@ def clean_flat(fields: Column, rules: CleaningRules) -> Column:
     """A flat record given as ``array<struct<prop, value>>`` cleaned into a JSON object.
 
     Strings go through the value rule; invalid dates are deleted at the top level; lists
-    of records have their string fields cleaned; null values and empty lists go.
+    of records have their string fields cleaned; null values go, and so do empty lists
+    except those of branches, penalties, sanctions and irregularities, where empty is a
+    statement.
     """
     def one(x):
         prop, val = x["prop"], x["value"]
@@ -239,7 +241,8 @@ def clean_flat(fields: Column, rules: CleaningRules) -> Column:
         cleaned = (
             F.when(J.is_string(val), F.when(bad_date, F.lit(None).cast("variant")).otherwise(_var(ruled)))
             .when(items.isNotNull() & (F.size(items) > 0),
-                  F.parse_json(F.to_json(F.transform(items, lambda r: _clean_record(prop, r)))))
+                  F.to_variant_object(F.transform(items, lambda r: _clean_record(prop, r))))
+            .when(items.isNotNull() & prop.isin(LIST_KEEP_EMPTY), val)
             .when(items.isNotNull(), F.lit(None).cast("variant"))
             .otherwise(val)
         )

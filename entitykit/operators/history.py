@@ -267,7 +267,7 @@ def merge_stints(hist: Column, gap_days: int = MERGE_GAP_DAYS) -> Column:
             F.lit("@endTime"), _bound_text(x["e"], _POS_INF).cast("variant"),
         )
         rest = F.map_filter(J.as_object(e), lambda k, _: ~k.isin("@startTime", "@endTime"))
-        return F.when(x["m"].isNull(), e).otherwise(F.parse_json(F.to_json(F.map_concat(rest, bounds))))
+        return F.when(x["m"].isNull(), e).otherwise(F.to_variant_object(F.map_concat(rest, bounds)))
 
     return F.transform(J.let(keyed, fold), rebuild)
 
