@@ -24,7 +24,8 @@ from entitykit.functions import text as T
 from entitykit.functions import values as V
 from entitykit.operators.history import merge_stints, surviving_positions
 
-NAME_PROPS = ["P00000001", "P00000100"]
+# properties whose string values are company names (P00000018 only as a bare string)
+NAME_PROPS = ["P00000001", "P00000100", "P00000018"]
 MEMBER_PROPS = ["P00000015", "P00000018"]
 LIST_KEEP_EMPTY = ["P00000031", "P00000050", "P00000081", "P00000095"]
 BOUNDS = ["@startTime", "@endTime"]
@@ -71,14 +72,22 @@ def value_rule(prop: Column, s: Column, rules: CleaningRules, top_level: bool =
     )
 
 
-def field_rule(prop: Column, fld: Column, s: Column) -> Column:
-    """The standard form of a string field of a record listed under ``prop``."""
+def field_rule(prop: Column, fld: Column, s: Column, flat: bool = False) -> Column:
+    """The standard form of a string field of a record listed under ``prop``.
+
+    Names are ``P00000001`` and ``P00000019`` fields in flat records, and ``P00000019``
+    of shareholders in versioned ones; status, ID document, country, penalty text and
+    code rules apply to their fields anywhere.
+    """
+    is_name = fld.isin("P00000001", "P00000019") if flat else (fld == "P00000019") & (prop == "P00000018")
 
     def ruled(t: Column) -> Column:
         return (
-            F.when((fld == "P00000019") & (prop == "P00000018"), T.clean_company_name(s))
+            F.when(is_name, T.clean_company_name(s))
+            .when(fld == "P00000011", V.canonical_status(t))
             .when(fld == "P00000022", V.canonical_id_document(t))
             .when(fld == "P00000023", V.canonical_country(t))
+            .when(fld == "P00000057", T.clean_penalty_text(s))
             .when(fld == "P00000016", V.screen_registration_number(t))
             .when(fld == "P00000002", V.screen_credit_code(t))
             .otherwise(t)
@@ -92,12 +101,12 @@ def _string_rule(x: Column, rule) -> Column:
     return J.let(F.struct(J.is_string(x).alias("is_str"), J.text(x).alias("s")), lambda b: F.when(b["is_str"], _var(rule(b["s"]))).otherwise(x))
 
 
-def _clean_record(prop: Column, r: Column) -> Column:
+def _clean_record(prop: Column, r: Column, flat: bool = False) -> Column:
     """A listed record (Variant object) with its string fields cleaned; null fields removed."""
     obj = J.as_object(r)
     cleaned = F.transform_values(
         F.map_filter(obj, lambda k, x: ~J.is_null(x)),
-        lambda k, x: F.when(k.startswith("@"), x).otherwise(_string_rule(x, lambda s: field_rule(prop, k, s))),
+        lambda k, x: F.when(k.startswith("@"), x).otherwise(_string_rule(x, lambda s: field_rule(prop, k, s, flat))),
     )
     return F.when(obj.isNotNull(), F.to_variant_object(cleaned)).otherwise(r)
 
@@ -241,7 +250,7 @@ def clean_flat(fields: Column, rules: CleaningRules) -> Column:
         cleaned = (
             F.when(J.is_string(val), F.when(bad_date, F.lit(None).cast("variant")).otherwise(_var(ruled)))
             .when(items.isNotNull() & (F.size(items) > 0),
-                  F.to_variant_object(F.transform(items, lambda r: _clean_record(prop, r))))
+                  F.to_variant_object(F.transform(items, lambda r: _clean_record(prop, r, flat=True))))
             .when(items.isNotNull() & prop.isin(LIST_KEEP_EMPTY), val)
             .when(items.isNotNull(), F.lit(None).cast("variant"))
             .otherwise(val)

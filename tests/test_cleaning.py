@@ -69,7 +69,8 @@ def test_entity_history_repair(spark):
 def test_flat_record_rules(spark):
     fields = spark.createDataFrame(
         [(doc({"P00000001": "青松 (北京) 律师事务所", "P00000006": "2010/03/01", "P00000011": "正常执业",
-               "P00000063": [{"P00000019": " ", "P00000065": "L1", "P00000022": None}], "P00000050": [],
+               "P00000063": [{"P00000019": " ", "P00000065": "L1", "P00000022": None, "P00000001": "甲 (乙) 所"},
+                             {"P00000011": "吊销后注销", "P00000057": "罚款 （五万）\\r\\n"}], "P00000050": [],
                "P00000015": []}),)],
         "d string",
     ).select(F.map_entries(F.from_json("d", "map<string,variant>")).alias("e"))
@@ -78,6 +79,7 @@ def test_flat_record_rules(spark):
     assert out["P00000001"] == "青松（北京）律师事务所"
     assert "P00000006" not in out
     assert out["P00000011"] == "存续"
-    assert out["P00000063"] == [{"P00000019": "NONE", "P00000065": "L1"}]
+    assert out["P00000063"] == [{"P00000001": "甲（乙）所", "P00000019": "NONE", "P00000065": "L1"},
+                                {"P00000011": "注销", "P00000057": "罚款(五万)"}]
     assert out["P00000050"] == []
     assert "P00000015" not in out
