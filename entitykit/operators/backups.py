@@ -63,3 +63,42 @@ def extents(snaps: DataFrame) -> DataFrame:
     return per_day.select(
         "store", "day", "latest", F.min("_first").over(Window.partitionBy("store")).alias("oldest")
     )
+
+
+def _age_hours(ts: F.Column, as_of: str) -> F.Column:
+    secs = F.timestamp_diff("SECOND", ts, F.lit(as_of).cast("timestamp_ntz"))
+    return F.floor(secs / 3600)
+
+
+def thin_snapshot_table(
+    df: DataFrame,
+    ts_col: str,
+    as_of: str,
+    keys: tuple[str, ...] = (),
+    recent_hours: int = RECENT_HOURS,
+    max_hours: int = MAX_HOURS,
+) -> DataFrame:
+    """Rows of a table of hourly snapshots that the retention policy keeps.
+
+    The decision is made on the distinct snapshot hours only (per ``keys``), then applied
+    to the rows with a semi join on the hour, so the window never sees the rows
+    themselves; with the table partitioned by snapshot hour the join prunes whole
+    partitions.
+    """
+    hours = df.select(*keys, F.col(ts_col).alias("_ts")).distinct()
+    day = Window.partitionBy(*keys, F.to_date("_ts"))
+    marked = hours.select(
+        *keys, "_ts",
+        (F.col("_ts") == F.max("_ts").over(day)).alias("_latest"),
+        _age_hours(F.col("_ts"), as_of).alias("_age"),
+    )
+    keep = (F.col("_age") <= recent_hours) | ((F.col("_age") <= max_hours) & F.col("_latest"))
+    kept = marked.where(keep).select(*keys, F.col("_ts").alias(ts_col))
+    return df.join(kept, [*keys, ts_col], "left_semi")
+
+
+def expire_snapshot_table(df: DataFrame, ts_col: str, as_of: str, max_hours: int = MAX_HOURS) -> DataFrame:
+    """Rows of a snapshot table younger than ``max_hours``; a plain filter on the snapshot
+    column, so a table partitioned by it is pruned at the scan."""
+    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {max_hours + 1} HOURS")
+    return df.where(F.col(ts_col) > cutoff)

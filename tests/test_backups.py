@@ -36,3 +36,18 @@ def test_extents(spark):
     ext = B.extents(B.snapshots(listing(spark, [1, 2, 30]))).collect()
     assert len(ext) == 2
     assert len({r.oldest for r in ext}) == 1
+
+
+def test_snapshot_table_forms(spark):
+    base = dt.datetime(2024, 3, 31, 12)
+    hours = [0, 25, 26, 40, 720, 721, 900]
+    rows = [(base - dt.timedelta(hours=h), f"k{j}", "doc") for h in hours for j in range(3)]
+    table = spark.createDataFrame(rows, "snapshot_ts timestamp_ntz, key string, doc string")
+    kept = B.thin_snapshot_table(table, "snapshot_ts", AS_OF)
+    listing = [(f"/b/s.BAK.{(base - dt.timedelta(hours=h)):%Y-%m-%d.%H}", 1, base) for h in hours]
+    plan = B.thin(B.snapshots(spark.createDataFrame(listing, "path string, bytes bigint, modified timestamp_ntz")), AS_OF)
+    keep_hours = {r.snapshot for r in plan.where("action = 'keep'").collect()}
+    assert {r.snapshot_ts for r in kept.collect()} == keep_hours
+    assert kept.count() == 3 * len(keep_hours)
+    young = B.expire_snapshot_table(table, "snapshot_ts", AS_OF)
+    assert {int((base - r.snapshot_ts).total_seconds() // 3600) for r in young.collect()} == {0, 25, 26, 40, 720}
