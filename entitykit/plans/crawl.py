@@ -87,7 +87,7 @@ def late_crawl_arrivals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_lawyers_per_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_lawyers_per_day(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct licences per landing day (HyperLogLog++, mergeable map-side)."""
     adm = _admitted(spark, root).where(F.col("reject").isNull() & (F.col("model") == C.LAWYER_MODEL))
     members = C.member_lists(adm)

@@ -70,3 +70,12 @@ def test_ingest_job_replaces_only_its_day(spark, odd, tmp_path):
     written = spark.read.schema("value string, ds string").text(out)
     assert written.where(F.col("ds") == days[0]).count() == first
     assert {r.ds for r in written.select("ds").distinct().collect()} == set(days)
+
+
+def test_approximate_lawyer_counts_stay_within_bound(spark, odd):
+    from entitykit.plans.crawl import approx_distinct_lawyers_per_day, ingest_lawyers
+
+    exact = {r.ds: r.n for r in ingest_lawyers(spark, odd).groupBy("ds").agg(F.countDistinct("licence").alias("n")).collect()}
+    approx = {r.ds: r.lawyers for r in approx_distinct_lawyers_per_day(spark, odd).collect()}
+    errors = [abs(approx[d] - exact.get(d, 0)) / max(exact.get(d, 0), 1) for d in approx]
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
