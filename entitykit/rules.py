@@ -1,8 +1,8 @@
 """Rule tables: field aliases, property kinds and vocabularies.
 
-Rules are data.  They arrive as small tables and are either joined (with a broadcast hint
-behind a size check) or folded into literal expressions.  ``collect_small`` is the single
-place where a table crosses to the driver, and it refuses anything larger than its bound.
+Rules are data.  They arrive as small tables and are folded into literal expressions.
+``collect_small`` is the single place where a table crosses to the driver, and it refuses
+anything larger than its bound.
 """
 
 from __future__ import annotations
@@ -33,14 +33,6 @@ def collect_small(df: DataFrame, limit: int = RULE_ROW_LIMIT) -> list[Row]:
     return rows
 
 
-def checked_broadcast(df: DataFrame, limit: int = RULE_ROW_LIMIT) -> DataFrame:
-    """A broadcast hint for a rule table whose row count is checked first."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        return df
-    return F.broadcast(df)
-
-
 def alias_rules(field_aliases: DataFrame) -> DataFrame:
     """One property per raw field name; an alias defined twice takes its later line.
 
