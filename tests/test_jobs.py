@@ -53,3 +53,18 @@ def test_daily_requests_job_publishes_once_with_one_timestamp(spark, sf001, tmp_
     sent = spark.read.json(str(tmp_path / "requests"))
     assert sent.count() == out.count() == out.select("query").distinct().count()
     assert sent.select("time").distinct().count() == 1
+
+
+def test_cleaning_jobs_write_lines(spark, odd, tmp_path):
+    from entitykit.plans.crawl import run_clean_crawl
+    from entitykit.plans.entities import run_clean_store
+
+    run_clean_store(spark, odd, str(tmp_path / "store"))
+    lines = spark.read.text(str(tmp_path / "store"))
+    assert lines.count() == read_table(spark, odd, "kg_store").count()
+    day = read_table(spark, odd, "crawl_lines").select("ds").first().ds
+    run_clean_crawl(spark, odd, str(tmp_path / "crawl"), day)
+    written = spark.read.schema("value string, ds string").text(str(tmp_path / "crawl"))
+    assert written.select("ds").distinct().collect()[0].ds == day
+    key, doc = written.first().value.split("\t", 1)
+    assert isinstance(json.loads(doc), dict)
