@@ -42,12 +42,20 @@ def history_props(store: DataFrame) -> DataFrame:
 
 
 def surviving_positions(hist: Column) -> Column:
-    """0-based positions of entries with no equal entry later (JSON equality)."""
-    canon = F.transform(hist, lambda e: J.compact(e))
-    n = F.size(canon)
-    rev = F.reverse(canon)
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    return F.filter(positions, lambda i: (n - F.array_position(rev, F.get(canon, i))) == i).cast("array<int>")
+    """0-based positions of entries with no equal entry later (JSON equality).
+
+    Each entry is printed once; a history without repeats (the common case) keeps every
+    position without the pairwise search.
+    """
+
+    def positions(canon: Column) -> Column:
+        n = F.size(canon)
+        every = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+        rev = F.reverse(canon)
+        last_only = F.filter(every, lambda i: (n - F.array_position(rev, F.get(canon, i))) == i)
+        return F.when(J.has_repeats(canon), last_only).otherwise(every).cast("array<int>")
+
+    return J.let(F.transform(hist, lambda e: J.compact(e)), positions)
 
 
 def dedupe_history(store: DataFrame) -> DataFrame:
