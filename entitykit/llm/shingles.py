@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 SHINGLE_WORDS = 5
-PERMUTATIONS = 64
+PERMUTATIONS = 100
 SLICE_BYTES = 1 << 18
 BATCH_BYTES = 1 << 21
 
