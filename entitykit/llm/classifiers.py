@@ -3,7 +3,8 @@
 Both classifiers are fitted on a bounded sample of labelled documents (``SAMPLE_PER_CLASS``
 of either class, none longer than ``SAMPLE_CHARS``) and then score every document where it
 lies, without a shuffle.  A null or empty text is scored like any other and gets a defined
-score; without labels of both classes every score is 0.5.
+score.  Without labels of both classes nothing can be learned: then every document counts as
+good and none as toxic.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, usable: Scores = every_la
     for which ``usable`` holds.
     """
     texts, values = labelled_sample(docs, labels, "quality", usable, SAMPLE_PER_CLASS, SAMPLE_CHARS)
+    if len(set(values)) < 2:
+        return lambda text: F.lit(1.0)
     model = docs.sparkSession.sparkContext.broadcast(byte_cnn.fit(texts, values))
 
     @F.pandas_udf("double")
@@ -52,6 +55,8 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, usable: Scores = every_l
     ids for which ``usable`` holds.
     """
     texts, values = labelled_sample(docs, labels, "toxic", usable, SAMPLE_PER_CLASS, SAMPLE_CHARS)
+    if len(set(values)) < 2:
+        return lambda text: F.lit(0.0)
     model = docs.sparkSession.sparkContext.broadcast(factorization.fit(texts, values))
 
     @F.pandas_udf("double")
