@@ -1,9 +1,10 @@
 """Web archives: pages as WARC records inside ZIP packages, and a reader that seeks in them.
 
 A package is a ZIP file with stored members: archives below ``archive/``, whose records are
-compressed one by one, and below ``indexes/`` a table of where each record lies.  The reader parses the ZIP directories,
-ZIP64 ones included, and reads single records by range; nothing is extracted.  Files are
-reached through Arrow's file systems, so packages may lie on any storage that it knows.
+compressed one by one, and below ``indexes/`` a table of where each record lies.  The reader
+parses the ZIP directories, ZIP64 ones included, and reads single records by range; nothing
+is extracted.  Files are reached through Arrow's file systems, so packages may lie on any
+storage that it knows.
 """
 
 from __future__ import annotations
@@ -207,5 +208,6 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = fresh_dir(spark, "web-archive")
     packages = stage(write_packages(with_revisits(spark.read.parquet(f"{root}/pages.parquet")), folder), "web-archive-packages")
-    spread = packages.repartitionByRange("path")
+    # one task per package: the list is small, but each row stands for a whole file
+    spread = packages.repartition(max(1, packages.count()))
     return read_packages(spread).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
