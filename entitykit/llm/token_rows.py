@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW_TOKENS = 4096
-SHARD_TOKENS = 4 << 20
+SHARD_TOKENS = 1 << 20
 PAD, END, FIRST_BYTE = 0, 1, 2
 
 MATRIX = "shard bigint, matrix int, rows int, row_tokens int, ids binary, positions binary, cu_seqlens array<array<int>>, segments array<struct<doc_id:string,piece:int,row:int,start:int,size:int>>"
