@@ -41,6 +41,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of", required=True)
     p.add_argument("--out", required=True)
 
+    p = sub.add_parser("next-store", help="the store with one source's link changes, as key<TAB>json lines")
+    p.add_argument("--root", required=True)
+    p.add_argument("--source", choices=["partner", "crm", "review"], required=True)
+    p.add_argument("--as-of", required=True)
+    p.add_argument("--out", required=True)
+
     p = sub.add_parser("build-shops", help="shop entities, split by known and unknown company")
     p.add_argument("--root", required=True)
     p.add_argument("--known-out", required=True)
@@ -78,6 +84,10 @@ def main(argv: list[str] | None = None) -> None:
         scan = linking.SOURCES[args.source][0]
         linking.run_map_ids(spark, read_table(spark, args.root, "kg_store"), scan(spark, args.root),
                             args.source, args.out, args.as_of)
+    elif args.job == "next-store":
+        from entitykit.plans.linking import run_next_store
+
+        run_next_store(spark, args.root, args.source, args.as_of, args.out)
     elif args.job == "build-shops":
         from entitykit.plans.shops import run_build_shops
 

@@ -16,8 +16,8 @@ from functools import lru_cache
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# CJK Extension A, CJK Unified Ideographs, CJK Compatibility Ideographs
-CJK_BLOCKS = [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF)]
+# ideographs of the basic plane, compatibility ideographs, and both ideographic planes
+CJK_BLOCKS = [(0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
 
 
 @lru_cache(maxsize=1)

@@ -70,7 +70,7 @@ def money_parts(s: Column) -> dict[str, Column]:
     amount = F.when(has_wan, F.try_multiply(base, F.lit(10000)).try_cast("decimal(38,6)")).otherwise(base)
     unit = (
         F.when((F.length(unit_chars) <= 1) | unit_chars.contains("人"), F.lit("元"))
-        .when(has_wan, F.substring(unit_chars, 2, 1 << 20))
+        .when(has_wan, F.substr(unit_chars, F.lit(2)))
         .otherwise(unit_chars)
     )
     plain = F.regexp_replace(amount.cast("string"), r"0+$", "")

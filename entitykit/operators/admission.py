@@ -13,6 +13,7 @@ check needs a shuffle; only the final de-duplication does.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -70,7 +71,8 @@ class AdmissionRules:
 
 
 def _lits(values: Sequence[str]) -> Column:
-    return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
+    # one literal, however many values there are
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 def _empty() -> Column:

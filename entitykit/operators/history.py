@@ -228,7 +228,7 @@ def tenure_table(store: DataFrame) -> DataFrame:
     )
 
 
-_STINT = "struct<m:string,s:int,e:int,i:int>"
+_STINT = "struct<m:string,s:int,e:int,i:int,first:string,last:string,n:int>"
 
 
 def _day(text: Column, unbounded: int) -> Column:
@@ -236,20 +236,15 @@ def _day(text: Column, unbounded: int) -> Column:
     return F.coalesce(F.datediff(V.iso_date(text), epoch), F.lit(unbounded))
 
 
-def _bound_text(day: Column, unbounded: int) -> Column:
-    epoch = F.lit("1970-01-01").cast("date")
-    return F.when(day == unbounded, F.lit(OPEN_END)).otherwise(F.date_format(F.date_add(epoch, day), "yyyy-MM-dd"))
-
-
 def merge_stints(hist: Column, gap_days: int = MERGE_GAP_DAYS) -> Column:
     """One document's member history with stints of the same member merged.
 
     Works inside the document (no shuffle): entries are keyed by the member (the entry
     without its bounds), sorted by member and start, and folded with ``aggregate``: a
     stint starting at most ``gap_days`` after the running end of the same member extends
-    it.  A merged stint keeps its first entry with the outer bounds written back
-    (``unknown`` where unbounded); entries keep the order of their first appearance.
-    Non-object entries pass through unchanged.
+    it.  A merged stint keeps its first entry with the outer bounds written back as their
+    sources spell them (``unknown`` where absent); entries keep the order of their first
+    appearance.  Entries that merge with no other pass through unchanged.
     """
     keyed = F.transform(
         hist,
@@ -258,6 +253,9 @@ def merge_stints(hist: Column, gap_days: int = MERGE_GAP_DAYS) -> Column:
             _day(J.text(J.get(e, "@startTime")), _NEG_INF).alias("s"),
             _day(J.text(J.get(e, "@endTime")), _POS_INF).alias("e"),
             i.alias("i"),
+            J.text(J.get(e, "@startTime")).alias("first"),
+            J.text(J.get(e, "@endTime")).alias("last"),
+            F.lit(1).alias("n"),
         ),
     )
 
@@ -265,17 +263,17 @@ def merge_stints(hist: Column, gap_days: int = MERGE_GAP_DAYS) -> Column:
         objects = F.array_sort(F.filter(keyed, lambda x: x["m"].isNotNull()))
         stints = F.aggregate(objects, F.array().cast(f"array<{_STINT}>"), _merge_step(gap_days))
         others = F.transform(F.filter(keyed, lambda x: x["m"].isNull()), lambda x: F.struct(
-            F.lit(None).cast("string").alias("m"), x["s"], x["e"], x["i"]))
+            F.lit(None).cast("string").alias("m"), x["s"], x["e"], x["i"], x["first"], x["last"], x["n"]))
         return F.array_sort(F.concat(stints, others), lambda a, b: a["i"] - b["i"])
 
     def rebuild(x):
         e = F.get(hist, x["i"])
         bounds = F.create_map(
-            F.lit("@startTime"), _bound_text(x["s"], _NEG_INF).cast("variant"),
-            F.lit("@endTime"), _bound_text(x["e"], _POS_INF).cast("variant"),
+            F.lit("@startTime"), F.coalesce(x["first"], F.lit(OPEN_END)).cast("variant"),
+            F.lit("@endTime"), F.coalesce(x["last"], F.lit(OPEN_END)).cast("variant"),
         )
         rest = F.map_filter(J.as_object(e), lambda k, _: ~k.isin("@startTime", "@endTime"))
-        return F.when(x["m"].isNull(), e).otherwise(F.to_variant_object(F.map_concat(rest, bounds)))
+        return F.when(x["n"] == 1, e).otherwise(F.to_variant_object(F.map_concat(rest, bounds)))
 
     return F.transform(J.let(keyed, fold), rebuild)
 
@@ -285,7 +283,9 @@ def _merge_step(gap_days: int):
         last = F.get(acc, F.size(acc) - 1)
         joins = (F.size(acc) > 0) & (last["m"] == x["m"]) & (x["s"] <= last["e"] + gap_days)
         merged = F.struct(last["m"].alias("m"), last["s"].alias("s"), F.greatest(last["e"], x["e"]).alias("e"),
-                          F.least(last["i"], x["i"]).alias("i"))
+                          F.least(last["i"], x["i"]).alias("i"), last["first"].alias("first"),
+                          F.when(x["e"] > last["e"], x["last"]).otherwise(last["last"]).alias("last"),
+                          (last["n"] + 1).alias("n"))
         return F.when(joins, F.concat(F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))), F.array(merged))).otherwise(
             F.concat(acc, F.array(x))
         )

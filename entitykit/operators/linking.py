@@ -298,26 +298,16 @@ def link_envelopes(changed: DataFrame, prop: str, as_of: str | dt.date) -> DataF
     return changed.select("kg_id", F.concat_ws("\t", F.col("kg_id"), doc).alias("line"))
 
 
-# changed entity ids up to this count are broadcast to flag store rows without a shuffle
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def apply_link_changes(store: DataFrame, changed: DataFrame, prop: str, as_of: str | dt.date) -> DataFrame:
     """The next store version: changed entities get the new link property, nothing else.
 
     Rows of other entities, and rows that do not parse, keep their text exactly.  The
-    changed entity ids are counted first; up to ``BROADCAST_KEY_LIMIT`` of them are
-    broadcast, so store rows are flagged map-side and only the flagged rows meet the new
-    links in a shuffle.  Beyond the bound the flagging is an ordinary shuffle join.
+    changes are computed once and joined once.
     """
     v = J.parse("doc")
     keyed = store.select("key", "doc", F.when(J.is_object(v), J.text(J.get(v, "@kg_id"))).alias("_kg_id"))
-    ids = changed.select(F.col("kg_id").alias("_kg_id")).distinct().withColumn("_hit", F.lit(True))
-    small = ids.limit(BROADCAST_KEY_LIMIT + 1).count() <= BROADCAST_KEY_LIMIT
-    flagged = keyed.join(F.broadcast(ids) if small else ids, "_kg_id", "left")
-    untouched = flagged.where(F.col("_hit").isNull()).select("key", "doc")
-    links = changed.select(F.col("kg_id").alias("_kg_id"), F.col("links").alias("_links"))
-    hits = flagged.where(F.col("_hit")).join(links, "_kg_id", "inner")
+    links = stage(changed.select(F.col("kg_id").alias("_kg_id"), F.col("links").alias("_links")), "link-changes")
+    joined = keyed.join(links, "_kg_id", "left")
     new_prop = F.struct(
         F.col("_links").alias("@value"),
         F.lit(str(as_of)).alias("@updateTime"),
@@ -328,7 +318,7 @@ def apply_link_changes(store: DataFrame, changed: DataFrame, prop: str, as_of: s
         F.map_filter(obj, lambda k, _: k != prop),
         F.create_map(F.lit(prop), F.parse_json(F.to_json(new_prop))),
     )
-    return untouched.unionByName(hits.select("key", F.to_json(replaced).alias("doc")))
+    return joined.select("key", F.when(F.col("_links").isNull(), F.col("doc")).otherwise(F.to_json(replaced)).alias("doc"))
 
 
 def link_property(store: DataFrame, prop: str) -> DataFrame:

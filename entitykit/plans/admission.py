@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from entitykit import rules as R
 from entitykit.operators.admission import AdmissionRules, violation_report, violations
-from entitykit.sources.sinks import write_table
+from entitykit.sources.sinks import partition_path, replace_partition
 from entitykit.sources.tables import read_partitions, read_table
 
 VIOLATION_KEY = ["ds", "hour", "key", "code", "prop", "path", "value"]
@@ -22,13 +22,9 @@ REPORT_SCHEMA = "key string, codes array<string>, oov array<string>, ds string,
 
 def admission_rules(spark: SparkSession, root: str) -> AdmissionRules:
     """Checked properties come from the alias table, allowed values from the vocabulary."""
-
-    def build() -> AdmissionRules:
-        aliases = read_table(spark, root, "field_aliases")
-        vocab = read_table(spark, root, "prop_vocab")
-        return AdmissionRules(checked_props=R.checked_properties(aliases), vocab=R.vocabulary(vocab))
-
-    return R.cached_rules(spark, root, "admission", build)
+    aliases = read_table(spark, root, "field_aliases")
+    vocab = read_table(spark, root, "prop_vocab")
+    return AdmissionRules(checked_props=R.checked_properties(aliases), vocab=R.vocabulary(vocab))
 
 
 def _checked(spark: SparkSession, root: str, check: str) -> DataFrame:
@@ -99,7 +95,7 @@ def validate_refresh_hour(
 def run_validate_hour(spark: SparkSession, root: str, ds: str, hour: str, out_root: str) -> DataFrame:
     """The hourly admission job: reads the hour, checks it, and replaces that hour's report."""
     report = validate_refresh_hour(spark, root, ds, hour)
-    write_table(report, out_root, partition_by=["ds", "hour"])
+    replace_partition(report, ["ds", "hour"]).parquet(partition_path(out_root, ds=ds, hour=hour))
     report_cols = ["ds", "hour", "key", "codes", "oov"]
     written = spark.read.schema(REPORT_SCHEMA).parquet(out_root)
     return written.where((F.col("ds") == ds) & (F.col("hour") == hour)).select(*report_cols)

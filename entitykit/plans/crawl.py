@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from entitykit import rules as R
 from entitykit.functions import values as V
 from entitykit.operators import crawl as C
-from entitykit.sources.sinks import write_keyed_lines
+from entitykit.sources.sinks import partition_path, replace_partition, write_keyed_lines
 from entitykit.sources.tables import read_partitions, read_table
 
 ADMIT_COLUMNS = ["ds", "reject", "kg_id", "crawler_time", "source", "model", "entity_type"]
@@ -21,7 +21,7 @@ def _admitted(spark: SparkSession, root: str, ds: str | None = None) -> DataFram
 
 
 def _aliases(spark: SparkSession, root: str) -> dict[str, str]:
-    return R.cached_rules(spark, root, "aliases", lambda: R.alias_map(read_table(spark, root, "field_aliases")))
+    return R.alias_map(read_table(spark, root, "field_aliases"))
 
 
 def admit_crawl_records(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +64,7 @@ def run_ingest_lawyers(spark: SparkSession, in_root: str, rules_root: str, out_r
     people = ingest_lawyers(spark, in_root, ds) if rules_root == in_root else lawyer_entities(
         read_partitions(spark, in_root, "crawl_lines", ds=ds), _aliases(spark, rules_root)
     )
-    write_keyed_lines(C.lawyer_documents(people), out_root, partition_by=["ds"])
+    replace_partition(C.lawyer_documents(people).select("ds", "line"), ["ds"]).text(partition_path(out_root, ds=ds))
     return spark.read.schema("value string, ds string").text(out_root).where(F.col("ds") == ds)
 
 

@@ -152,6 +152,12 @@ def next_store_version(spark: SparkSession, store: DataFrame, source_df: DataFra
     return L.apply_link_changes(store, changed, prop, as_of)
 
 
+def run_next_store(spark: SparkSession, root: str, source: str, as_of: str, out: str) -> None:
+    """Writes the next store version as ``key<TAB>json`` lines to a folder of its own."""
+    changed = next_store_version(spark, read_table(spark, root, "kg_store"), SOURCES[source][0](spark, root), source, as_of)
+    write_keyed_lines(changed.select(F.concat_ws("\t", "key", "doc").alias("line")), out)
+
+
 def link_coverage_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per source: records linked, matchable by name, unmatched, and entities holding links."""
     props = [prop for _, prop, _ in SOURCES.values()]

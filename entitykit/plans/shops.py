@@ -24,8 +24,8 @@ def run_build_shops(spark: SparkSession, shop_path_root: str, store_root: str, k
     """The shop job: shop documents of known companies and of unknown ones, written apart."""
     shops = read_table(spark, shop_path_root, "shop_lines")
     store = read_table(spark, store_root, "kg_store")
-    ents = S.shop_entities(shops, store).dropDuplicates(["local_id", "name", "company_id", "company_name"])
-    docs = S.shop_documents(ents)
+    # records that differ in any field that a document carries stay apart
+    docs = S.shop_documents(S.shop_entities(shops, store)).distinct()
     write_keyed_lines(docs.where(F.col("known")), known_out)
     write_keyed_lines(docs.where(~F.col("known")), unknown_out)
 

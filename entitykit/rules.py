@@ -1,37 +1,14 @@
 """Rule tables: field aliases, property kinds and vocabularies.
 
 Rules are data.  They arrive as small tables and are folded into literal expressions.
-``collect_small`` is the single place where a table crosses to the driver, and it refuses
-anything larger than its bound.
+They are read anew for every run, so a changed rule takes effect at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of a rule table that may be collected or broadcast.
-RULE_ROW_LIMIT = 100_000
-
-
-_RULE_CACHE: dict[tuple, object] = {}
-
-
-def cached_rules(spark, root: str, name: str, build):
-    """A rule object built once per session and rule folder (rule tables are fixed inputs)."""
-    key = (spark.conf.get("spark.app.id", None) or id(spark), root, name)
-    if key not in _RULE_CACHE:
-        _RULE_CACHE[key] = build()
-    return _RULE_CACHE[key]
-
-
-def collect_small(df: DataFrame, limit: int = RULE_ROW_LIMIT) -> list[Row]:
-    """Collects a rule table, failing if it holds more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"rule table exceeds {limit} rows; join it instead of collecting it")
-    return rows
-
 
 def alias_rules(field_aliases: DataFrame) -> DataFrame:
     """One property per raw field name; an alias defined twice takes its later line.
@@ -42,20 +19,20 @@ def alias_rules(field_aliases: DataFrame) -> DataFrame:
 
 
 def alias_map(field_aliases: DataFrame) -> dict[str, str]:
-    return {r["alias"]: r["prop"] for r in collect_small(alias_rules(field_aliases))}
+    return {r["alias"]: r["prop"] for r in alias_rules(field_aliases).collect()}
 
 
 def checked_properties(field_aliases: DataFrame) -> list[str]:
     """The properties the admission checks look at: every alias target."""
-    return sorted({r["prop"] for r in collect_small(field_aliases.select("prop").distinct())})
+    return sorted({r["prop"] for r in field_aliases.select("prop").distinct().collect()})
 
 
 def props_of_kind(prop_kinds: DataFrame, kind: str) -> list[str]:
-    return sorted(r["prop"] for r in collect_small(prop_kinds.where(F.col("kind") == kind)))
+    return sorted(r["prop"] for r in prop_kinds.where(F.col("kind") == kind).collect())
 
 
 def vocabulary(prop_vocab: DataFrame) -> dict[str, list[str]]:
     out: dict[str, list[str]] = {}
-    for r in collect_small(prop_vocab.distinct()):
+    for r in prop_vocab.distinct().collect():
         out.setdefault(r["prop"], []).append(r["value"])
     return {k: sorted(v) for k, v in out.items()}

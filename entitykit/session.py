@@ -33,7 +33,7 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this setting must point at shared storage; jobs write their streaming
     checkpoints and intermediate tables below it.  A local session without the setting
-    gets a fresh folder of its own, which is then recorded in the session.
+    gets a fresh folder of its own, which its context then remembers.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
@@ -42,7 +42,6 @@ def work_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     path = tempfile.mkdtemp(prefix="entitykit-work-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 

@@ -1,8 +1,8 @@
 """Writers: partitioned tables, ``key<TAB>json`` line files and the request sink.
 
-Every writer replaces only the partitions it writes (dynamic partition overwrite), so a
-rerun of one day or hour leaves the other days untouched and a retried task or a lost
-executor cannot leave a partition half written.
+A rerun of one day or hour replaces that partition, also by an empty result, and leaves the
+others untouched (``replace_partition``).  Tables of many partitions replace those that they
+write (dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -11,6 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
+
+
+def partition_path(path: str, **values: str) -> str:
+    """The folder of one partition: ``<path>/ds=2024-03-01/hour=00``."""
+    return "/".join([path.rstrip("/"), *(f"{name}={value}" for name, value in values.items())])
+
+
+def replace_partition(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+    """A writer for the folder of one partition, whose ``columns`` the folder's name holds."""
+    return df.drop(*columns).write.mode("overwrite")
 
 
 def _writer(df: DataFrame, partition_by: Sequence[str], files: int | None):

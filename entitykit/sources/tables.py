@@ -36,25 +36,6 @@ SCHEMAS: dict[str, str] = {
 }
 
 
-# tables whose rows carry documents or lines: parsing them is the CPU-heavy part of a job
-BULK_TABLES = {"kg_store", "kg_refresh", "shop_lines", "crawl_lines"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions a scan that yields fewer partitions than the session runs
-    in parallel (a few large files, say), so document parsing uses every core.
-
-    On a cluster reading many files the scan already has enough splits and this is a
-    no-op; it never reduces parallelism.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if current < target else df
-
-
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -65,8 +46,7 @@ def _scan(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Reads one table of ``root`` with its declared schema."""
-    df = _scan(spark, root, name)
-    return spread(df) if name in BULK_TABLES else df
+    return _scan(spark, root, name)
 
 
 def read_partitions(
@@ -82,7 +62,7 @@ def read_partitions(
         df = df.where(F.col("ds") == F.lit(ds))
     if hour is not None:
         df = df.where(F.col("hour") == F.lit(hour))
-    return spread(df) if name in BULK_TABLES else df
+    return df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:

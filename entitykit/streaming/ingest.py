@@ -1,8 +1,8 @@
 """Lawyer ingest as a Structured Streaming job over landed crawl files.
 
 Entities are de-duplicated within their landing day.  The landing day is the event time:
-a watermark two days behind the newest day seen bounds the de-duplication state, and a
-day that lands later than that is left to a batch rerun of that day.  Checkpointed
+days up to two days older than the newest one seen are taken in, which bounds the
+de-duplication state, and an older day is left to a batch rerun of that day.  Checkpointed
 progress and the file sink's commit log make a restart resume without loss or repeats.
 """
 
@@ -20,7 +20,8 @@ from entitykit.session import fresh_dir
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 from entitykit.sources.tables import read_table, stream_table
 
-LATE_DAYS = "2 days"
+# a row at the watermark counts as late, so a day two days older than the newest needs three
+LATE_DAYS = "3 days"
 
 
 def stream_lawyers(stream: DataFrame, aliases: dict[str, str], late: str = LATE_DAYS) -> DataFrame:
@@ -42,11 +43,9 @@ def start_ingest_stream(
     """Starts the stream: crawl lines in, lawyer rows appended per landing day."""
     aliases = R.alias_map(read_table(spark, rules_root, "field_aliases"))
     stream = stream_table(spark, source_root, "crawl_lines", max_files=max_files)
-    # one file per landing day and micro-batch instead of one per task and day
     writer = (
         stream_lawyers(stream, aliases)
         .drop("landed")
-        .repartition("ds")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", out_path)

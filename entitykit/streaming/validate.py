@@ -1,10 +1,9 @@
 """Admission checks as a Structured Streaming job over landed refresh files.
 
-Every landed row is checked on its own (no state across rows); the only state is the
-de-duplication of violation rows, so a row landing twice, or replayed after a restart,
-adds nothing.  Progress and that state live in the checkpoint; the file sink commits
-each micro-batch atomically through its metadata log, so a restart neither loses nor
-repeats output.
+Every landed row is checked on its own, without state across rows.  A row that lands twice
+repeats its violations, which ``read_violations`` removes.  Progress lives in the
+checkpoint; the file sink commits each micro-batch atomically through its metadata log, so a
+restart neither loses nor repeats output.
 """
 
 from __future__ import annotations
@@ -15,14 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from entitykit.operators.admission import AdmissionRules, violations
 from entitykit.plans.admission import VIOLATION_KEY, VIOLATION_SCHEMA, admission_rules
 from entitykit.session import fresh_dir
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 from entitykit.sources.tables import stream_table
 
 
 def stream_violations(stream: DataFrame, rules: AdmissionRules) -> DataFrame:
-    """Distinct violation rows of a stream of landed rows."""
-    return violations(stream, rules).dropDuplicates(VIOLATION_KEY)
+    """The violation rows of a stream of landed rows."""
+    return violations(stream, rules)
+
+
+def read_violations(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct violations that the stream has written."""
+    return spark.read.schema(VIOLATION_SCHEMA).parquet(path).select(*VIOLATION_KEY).distinct()
 
 
 def start_validate_stream(
@@ -33,15 +35,12 @@ def start_validate_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files: int | None = None,
-    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Starts the stream: landed refresh rows in, violation rows appended to Parquet."""
     rules = admission_rules(spark, rules_root)
     stream = stream_table(spark, source_root, "kg_refresh", max_files=max_files)
-    # one file per landed hour and micro-batch instead of one per task and day
     writer = (
         stream_violations(stream, rules)
-        .repartition("ds", "hour")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", out_path)
@@ -49,9 +48,6 @@ def start_validate_stream(
         .partitionBy("ds")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    if rocksdb_state:
-        # large de-duplication state lives off-heap in RocksDB rather than in executor memory
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return writer.start()
 
 
@@ -61,4 +57,4 @@ def stream_validate_refresh(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = f"{base}/out", f"{base}/checkpoint"
     query = start_validate_stream(spark, root, root, out, ckpt)
     query.awaitTermination()
-    return spark.read.schema(VIOLATION_SCHEMA).parquet(out).select(*VIOLATION_KEY)
+    return read_violations(spark, out)

@@ -8,7 +8,7 @@ from entitykit.plans.admission import VIOLATION_KEY, admission_rules
 from entitykit.operators.admission import violations
 from entitykit.plans.crawl import LAWYER_COLUMNS, ingest_lawyers
 from entitykit.streaming.ingest import start_ingest_stream
-from entitykit.streaming.validate import start_validate_stream
+from entitykit.streaming.validate import read_violations, start_validate_stream
 
 
 def split_copy(spark, src_root, name, dest_root, parts):
@@ -25,7 +25,7 @@ def test_validate_stream_restart_equals_batch(spark, odd, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     for _ in range(2):
         start_validate_stream(spark, root, odd, out, ckpt, max_files=1).awaitTermination()
-    got = spark.read.schema("hour string, key string, code string, prop string, path string, value string, ds string").parquet(out)
+    got = read_violations(spark, out)
     batch = violations(spark.read.parquet(os.path.join(odd, "kg_refresh.parquet")), admission_rules(spark, odd)).distinct()
     assert got.count() == batch.count()
     assert got.select(*VIOLATION_KEY).exceptAll(batch.select(*VIOLATION_KEY)).count() == 0
@@ -41,3 +41,14 @@ def test_ingest_stream_equals_batch(spark, odd, tmp_path):
     assert got.select(*LAWYER_COLUMNS).exceptAll(batch).count() == 0
     assert batch.exceptAll(got.select(*LAWYER_COLUMNS)).count() == 0
     assert got.groupBy(*LAWYER_COLUMNS).count().where(F.col("count") > 1).count() == 0
+
+
+def test_a_day_two_days_older_is_taken_in(spark, odd, tmp_path):
+    lines = spark.read.parquet(os.path.join(odd, "crawl_lines.parquet")).where("line like '%lawyerList%'").select("line").limit(40).collect()
+    root, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for day in ("2024-03-03", "2024-03-03", "2024-03-01"):
+        rows = spark.createDataFrame([(day, r.line) for r in lines], "ds string, line string")
+        rows.write.mode("append").parquet(f"{root}/crawl_lines.parquet")
+        start_ingest_stream(spark, root, odd, out, ckpt).awaitTermination()
+    days = {str(r.ds) for r in spark.read.parquet(out).select("ds").distinct().collect()}
+    assert days == {"2024-03-01", "2024-03-03"}
