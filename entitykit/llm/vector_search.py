@@ -23,6 +23,7 @@ SAMPLE_ROWS = 10_000  # the codebooks are fitted on at most so many distinct vec
 ENTRIES_PER_CELL = 32
 MOST_CENTROIDS = 256
 SEEN_SHARE = 0.5
+LEAST_SEEN = 8_000  # the nearest are a larger part of a small table, so a share alone finds fewer of them
 BLOCK_ROWS = 20_000
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -73,7 +74,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: flo
 
     ``vectors (vec_id, embedding)`` are both the entries and, where ``is_query`` holds, the
     queries; a query is no candidate of its own.  ``share`` of all distinct vectors is seen
-    by each query: lower it where the vectors form clear groups.  Ties go to the smaller id.
+    by each query, but at least ``LEAST_SEEN``: lower it where the vectors form clear groups.  Ties go to the smaller id.
     Vectors that are not ``usable``, of another length than the longest, or without an id
     take no part.
     """
@@ -122,7 +123,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: flo
                 x = np.asarray(vector, dtype=np.float64)
                 gaps = [((book - y) ** 2).sum(axis=1) for book, y in zip(books, (x[:half], x[half:]))]
                 cells: dict[int, list[int]] = {}
-                for i, j in visited_cells(*gaps, counts, share * total):
+                for i, j in visited_cells(*gaps, counts, max(share * total, LEAST_SEEN)):
                     cells.setdefault(i, []).append(j)
                 found += [
                     (key, vector, i, js, block, key % query_blocks) for i, js in cells.items() for block in range(entry_blocks[i])

@@ -15,7 +15,8 @@ def brute(rows, k):
     return found
 
 
-def test_recall_ties_and_unusable_vectors(spark):
+def test_recall_ties_and_unusable_vectors(spark, monkeypatch):
+    monkeypatch.setattr(V, "LEAST_SEEN", 0)  # so that the index leaves out something here
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(8, 12))
     rows = [(i, (centres[i % 8] + rng.normal(size=12) * 0.4).tolist()) for i in range(1200)]
