@@ -17,11 +17,11 @@ RECENT_HOURS = 25
 MAX_HOURS = 720
 
 
-def snapshots(listing: DataFrame, path_col: str = "path") -> DataFrame:
+def snapshots(listing: DataFrame, path_col: str = "path", keep: tuple[str, ...] = ()) -> DataFrame:
     """Listing rows that are snapshots, with ``store`` and ``snapshot`` (the named hour).
 
     The live store, ``._COPYING_`` and ``.tmp.`` entries, impossible dates and hours
-    outside 00..23 are not snapshots.
+    outside 00..23 are not snapshots.  ``keep`` names further columns to carry along.
     """
     seg = F.element_at(F.split(F.col(path_col), "/"), -1)
     day = F.try_to_date(F.regexp_extract(seg, SNAPSHOT_NAME, 2), "yyyy-MM-dd")
@@ -32,6 +32,7 @@ def snapshots(listing: DataFrame, path_col: str = "path") -> DataFrame:
         F.col(path_col).alias("path"),
         F.regexp_extract(seg, SNAPSHOT_NAME, 1).alias("store"),
         snap.alias("snapshot"),
+        *keep,
     )
 
 

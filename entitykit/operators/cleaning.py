@@ -14,6 +14,7 @@ reopened, and current values rebuilt for the properties the repair touched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -31,6 +32,10 @@ LIST_KEEP_EMPTY = ["P00000031", "P00000050", "P00000081", "P00000095"]
 BOUNDS = ["@startTime", "@endTime"]
 # strings that mean "blank" for a versioned value
 VALUE_BLANKS = ["", " ", "None", "null"]
+# and for a string in a property's place, and for a value of a flat record
+BARE_BLANKS = ["", " ", "None"]
+FLAT_BLANKS = ["", " "]
+ALIAS_PROP = "P00000100"
 
 
 @dataclass
@@ -45,7 +50,9 @@ def _var(s: Column) -> Column:
     return s.cast("variant")
 
 
-def value_rule(prop: Column, s: Column, rules: CleaningRules, top_level: bool = True) -> Column:
+def value_rule(
+    prop: Column, s: Column, rules: CleaningRules, top_level: bool = True, blanks: Sequence[str] = tuple(VALUE_BLANKS)
+) -> Column:
     """The standard form of a string value of ``prop``.
 
     Blanks become ``NONE``; markup values become NULL (dropped); otherwise general text,
@@ -67,7 +74,7 @@ def value_rule(prop: Column, s: Column, rules: CleaningRules, top_level: bool =
             .otherwise(t)
         )
 
-    return F.when(s.isin(VALUE_BLANKS), F.lit("NONE")).when(T.is_image_markup(s), F.lit(None)).otherwise(
+    return F.when(s.isin(list(blanks)), F.lit("NONE")).when(T.is_image_markup(s), F.lit(None)).otherwise(
         J.let(T.normalize_text(s), ruled)
     )
 
@@ -96,19 +103,40 @@ def field_rule(prop: Column, fld: Column, s: Column, flat: bool = False) -> Colu
     return F.when(s.isin(VALUE_BLANKS) | s.rlike(r"(?U)^\s*$"), F.lit("NONE")).otherwise(J.let(T.normalize_text(s), ruled))
 
 
+def bare_rule(prop: Column, s: Column, rules: CleaningRules) -> Column:
+    """The standard form of a string that stands where a versioned property should.
+
+    Blanks become ``NONE``, dates and money are rewritten, and a value that starts with a
+    tag becomes NULL (dropped).
+    """
+    ruled = (
+        F.when(s.isin(BARE_BLANKS), F.lit("NONE"))
+        .when(s == "NONE", s)
+        .when(prop.isin(rules.date_props or ["-"]), V.date_text(s))
+        .when(prop.isin(rules.money_props or ["-"]), V.money_parts(s)["text"])
+        .otherwise(s)
+    )
+    return F.when(prop.isin(LIST_KEEP_EMPTY), s).when(~T.starts_with_tag(s), ruled)
+
+
 def _string_rule(x: Column, rule) -> Column:
     """Applies ``rule`` to the text of a string Variant, binding the text once."""
     return J.let(F.struct(J.is_string(x).alias("is_str"), J.text(x).alias("s")), lambda b: F.when(b["is_str"], _var(rule(b["s"]))).otherwise(x))
 
 
 def _clean_record(prop: Column, r: Column, flat: bool = False) -> Column:
-    """A listed record (Variant object) with its string fields cleaned; null fields removed."""
+    """A listed record (Variant object) with its string fields cleaned; null fields removed.
+
+    Aliases are listed as plain strings and cleaned as company names.
+    """
     obj = J.as_object(r)
     cleaned = F.transform_values(
         F.map_filter(obj, lambda k, x: ~J.is_null(x)),
         lambda k, x: F.when(k.startswith("@"), x).otherwise(_string_rule(x, lambda s: field_rule(prop, k, s, flat))),
     )
-    return F.when(obj.isNotNull(), F.to_variant_object(cleaned)).otherwise(r)
+    return F.when(obj.isNotNull(), F.to_variant_object(cleaned)).when(
+        prop == ALIAS_PROP, _string_rule(r, T.clean_company_name)
+    ).otherwise(r)
 
 
 def _clean_entry(prop: Column, e: Column, rules: CleaningRules) -> Column:
@@ -228,7 +256,7 @@ def clean_entity(v: Column, rules: CleaningRules) -> Column:
         lambda k, pv: F.when(k.startswith("@"), F.when(J.is_string(pv), _var(
             F.when(J.text(pv).isin(VALUE_BLANKS), F.lit("NONE")).otherwise(J.text(pv)))).otherwise(pv))
         .when(J.is_object(pv), clean_property(k, pv, rules))
-        .otherwise(pv),
+        .otherwise(_string_rule(pv, lambda s: bare_rule(k, s, rules))),
     )
     return F.to_json(F.map_filter(cleaned, lambda k, x: x.isNotNull() & ~J.is_null(x)))
 
@@ -236,6 +264,7 @@ def clean_entity(v: Column, rules: CleaningRules) -> Column:
 def clean_flat(fields: Column, rules: CleaningRules) -> Column:
     """A flat record given as ``array<struct<prop, value>>`` cleaned into a JSON object.
 
+    Header fields (``@...``) stay as they are.
     Strings go through the value rule; invalid dates are deleted at the top level; lists
     of records have their string fields cleaned; null values go, and so do empty lists
     except those of branches, penalties, sanctions and irregularities, where empty is a
@@ -244,11 +273,12 @@ def clean_flat(fields: Column, rules: CleaningRules) -> Column:
     def one(x):
         prop, val = x["prop"], x["value"]
         s = J.text(val)
-        ruled = value_rule(prop, s, rules)
+        ruled = value_rule(prop, s, rules, blanks=FLAT_BLANKS)
         bad_date = prop.isin(rules.date_props or ["-"]) & ~F.coalesce(V.date_valid(ruled), F.lit(False))
         items = J.as_list(val)
         cleaned = (
-            F.when(J.is_string(val), F.when(bad_date, F.lit(None).cast("variant")).otherwise(_var(ruled)))
+            F.when(prop.startswith("@"), val)
+            .when(J.is_string(val), F.when(bad_date, F.lit(None).cast("variant")).otherwise(_var(ruled)))
             .when(items.isNotNull() & (F.size(items) > 0),
                   F.to_variant_object(F.transform(items, lambda r: _clean_record(prop, r, flat=True))))
             .when(items.isNotNull() & prop.isin(LIST_KEEP_EMPTY), val)

@@ -262,13 +262,14 @@ def map_ids(
 
     The store is decoded once into its link view; with ``materialize`` the view is
     written to the shared work folder, so the five steps that read it neither parse the
-    documents again nor depend on a long lineage when an executor is lost.
+    documents again nor depend on a long lineage when an executor is lost.  ``entities`` may
+    be a link view already.
     """
     if resolve not in ("best", "all"):
         raise ValueError("resolve is 'best' or 'all'")
     day = F.lit(str(as_of)).cast("date")
-    view = link_view(entities, [prop])
-    if materialize:
+    view = _view(entities, prop)
+    if materialize and view is not entities:
         view = stage(view, "link-view")
     links = stored_links(view, prop)
     fresh = link_sets(refresh_links(links, source))
@@ -299,24 +300,31 @@ def link_envelopes(changed: DataFrame, prop: str, as_of: str | dt.date) -> DataF
 
 
 def apply_link_changes(store: DataFrame, changed: DataFrame, prop: str, as_of: str | dt.date) -> DataFrame:
-    """The next store version: changed entities get the new link property, nothing else.
+    """The next store version: changed entities get the new link property, nothing else."""
+    return upsert_link_sets(store, changed.select("kg_id", F.lit(prop).alias("prop"), "links"), as_of)
+
+
+def upsert_link_sets(store: DataFrame, changed: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """The store with the link sets ``changed (kg_id, prop, links)`` of any properties.
 
     Rows of other entities, and rows that do not parse, keep their text exactly.  The
     changes are computed once and joined once.
     """
     v = J.parse("doc")
     keyed = store.select("key", "doc", F.when(J.is_object(v), J.text(J.get(v, "@kg_id"))).alias("_kg_id"))
-    links = stage(changed.select(F.col("kg_id").alias("_kg_id"), F.col("links").alias("_links")), "link-changes")
-    joined = keyed.join(links, "_kg_id", "left")
     new_prop = F.struct(
-        F.col("_links").alias("@value"),
+        F.col("links").alias("@value"),
         F.lit(str(as_of)).alias("@updateTime"),
         F.lit(LINK_SOURCE).alias("@source"),
     )
+    sets = changed.groupBy(F.col("kg_id").alias("_kg_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct("prop", F.to_json(new_prop)))).alias("_links")
+    )
+    joined = keyed.join(stage(sets, "link-changes"), "_kg_id", "left")
     obj = J.as_object(J.parse("doc"))
     replaced = F.map_concat(
-        F.map_filter(obj, lambda k, _: k != prop),
-        F.create_map(F.lit(prop), F.parse_json(F.to_json(new_prop))),
+        F.map_filter(obj, lambda k, _: ~F.map_contains_key("_links", k)),
+        F.transform_values("_links", lambda _, x: F.parse_json(x)),
     )
     return joined.select("key", F.when(F.col("_links").isNull(), F.col("doc")).otherwise(F.to_json(replaced)).alias("doc"))
 

@@ -176,9 +176,13 @@ def _expand_odd_regions(seeds: DataFrame) -> DataFrame:
     )
 
 
-def request_messages(codes: DataFrame, run_at: str, user: str, code_col: str = "code") -> DataFrame:
-    """One lookup request per distinct code, all stamped with one run timestamp."""
-    time_text = F.date_format(F.lit(run_at).cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss")
+def request_messages(codes: DataFrame, run_at: str | Column, user: str, code_col: str = "code") -> DataFrame:
+    """One lookup request per distinct code, all stamped with one run timestamp.
+
+    On a stream, the current time as ``run_at`` stamps each micro-batch.
+    """
+    stamp = run_at if isinstance(run_at, Column) else F.lit(run_at).cast("timestamp_ntz")
+    time_text = F.date_format(stamp, "yyyy-MM-dd HH:mm:ss")
     msgs = codes.select(F.col(code_col).alias("query")).distinct().select(
         "query",
         F.lit(REQUEST_SITE).alias("site"),

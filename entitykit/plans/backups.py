@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitykit.operators import backups as B
+from entitykit.session import fresh_dir
 from entitykit.sources.sinks import write_table
 from entitykit.sources.tables import read_table
 
@@ -27,6 +28,22 @@ def backup_extents(spark: SparkSession, root: str) -> DataFrame:
     return B.extents(B.snapshots(read_table(spark, root, "backup_listing")))
 
 
+def run_thin_snapshot_table(spark: SparkSession, table: DataFrame, as_of: str, out: str, ts_col: str = "snapshot") -> DataFrame:
+    """Writes the hours of ``table`` that the retention policy keeps to a new folder.
+
+    Each hour is one version of the whole table, so its rows stay or go together.  The
+    result is partitioned by the snapshot hour.
+    """
+    B.thin_snapshot_table(table, ts_col, as_of).write.partitionBy(ts_col).parquet(out)
+    return spark.read.schema(table.schema).parquet(out).select(table.columns)
+
+
+def thin_snapshot_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The backup sizes of the snapshot hours that the retention policy keeps."""
+    sizes = B.snapshots(read_table(spark, root, "backup_listing"), keep=("bytes",)).select("snapshot", "store", "path", "bytes")
+    return run_thin_snapshot_table(spark, sizes, as_of, fresh_dir(spark, "snapshot-table"))
+
+
 def run_thin_backups(spark: SparkSession, listing: DataFrame, as_of: str, out_path: str) -> DataFrame:
     """The retention job: writes the snapshots marked ``delete`` as a removal list.
 

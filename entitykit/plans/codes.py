@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entitykit.operators import seeds as S
 from entitykit.plans.cleaning import audit_credit_codes
-from entitykit.session import fresh_dir
+from entitykit.session import stage
 from entitykit.sources.sinks import publish
 from entitykit.sources.tables import read_table
 
@@ -62,13 +62,21 @@ def run_daily_code_requests(
     The messages are written to a table below the work folder first, so a retried
     publish sends the same set and nothing is recomputed with a new timestamp.
     """
-    stamp = run_at or F.current_timestamp()
-    if not isinstance(stamp, str):
-        stamp = spark.range(1).select(F.date_format(stamp, "yyyy-MM-dd HH:mm:ss")).first()[0]
-    msgs = daily_candidates(read_table(spark, seed_root, "code_seeds"), as_of, stamp, user)
-    staged = fresh_dir(spark, "code-requests")
-    msgs.write.parquet(staged)
-    out = spark.read.parquet(staged)
+    stamp = run_at or _now(spark)
+    return _publish_once(daily_candidates(read_table(spark, seed_root, "code_seeds"), as_of, stamp, user), sink)
+
+
+def run_stored_code_requests(spark: SparkSession, root: str, user: str, sink: dict, run_at: str | None = None) -> DataFrame:
+    """Publishes one lookup request for each valid credit code in the store."""
+    return _publish_once(code_request_messages(spark, root, run_at or _now(spark), user), sink)
+
+
+def _now(spark: SparkSession) -> str:
+    return spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")).first()[0]
+
+
+def _publish_once(messages: DataFrame, sink: dict) -> DataFrame:
+    out = stage(messages, "code-requests")
     publish(out, sink)
     return out
 

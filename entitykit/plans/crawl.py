@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from entitykit import rules as R
 from entitykit.functions import values as V
 from entitykit.operators import crawl as C
+from entitykit.operators import periods as P
 from entitykit.sources.sinks import partition_path, replace_partition, write_keyed_lines
 from entitykit.sources.tables import read_partitions, read_table
 
@@ -110,15 +111,16 @@ def normalize_blank_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_records(admitted: DataFrame, aliases: dict[str, str], rules) -> DataFrame:
-    """Admitted records as cleaned flat documents ``(ds, key, doc)``.
+    """Admitted records as cleaned flat documents ``(ds, key, doc)``, one for each record.
 
-    Law-firm records keep their alias-mapped top-level fields and their lawyer list
+    Every document has the header fields ``@kg_id``, ``@crawler_time``, ``@source`` and
+    ``@type``.  Law-firm records keep their alias-mapped top-level fields and their lawyer list
     (``P00000063``); officer records their officer list (``P00000015``).  Member fields
     are alias-mapped too.  Values go through the flat cleaning rules.
     """
     from entitykit.operators.cleaning import clean_flat
 
-    ok = admitted.where(F.col("reject").isNull() & F.col("model").isin(C.LAWYER_MODEL, C.OFFICER_MODEL))
+    ok = admitted.where(F.col("reject").isNull())
     o = F.from_json(F.col("record"), C.ORDERED_SCHEMA)
     lw = F.from_json(F.col("record"), C.LAWYER_LIST_SCHEMA)["basic_lawyer_info"]["lawyerList"]
     empty = F.create_map().cast("map<string,variant>")
@@ -141,9 +143,15 @@ def clean_records(admitted: DataFrame, aliases: dict[str, str], rules) -> DataFr
 
     list_prop = F.when(F.col("model") == C.LAWYER_MODEL, F.lit(C.LAWYER_LIST_PROP)).otherwise(F.lit(C.OFFICER_LIST_PROP))
     member_list = F.parse_json(F.concat(F.lit("["), F.concat_ws(",", F.transform(F.coalesce(members, F.array().cast("array<string>")), member_obj)), F.lit("]")))
+    header = [("@kg_id", "kg_id"), ("@crawler_time", "crawler_time"), ("@source", "source"), ("@type", "entity_type")]
+    listed = F.array(F.struct(list_prop.alias("prop"), member_list.alias("value")))
     fields = F.concat(
-        F.transform(top_fields, lambda x: F.struct(x["prop"].alias("prop"), x["value"].alias("value"))),
-        F.array(F.struct(list_prop.alias("prop"), member_list.alias("value"))),
+        F.array(*[F.struct(F.lit(prop).alias("prop"), F.col(c).cast("variant").alias("value")) for prop, c in header]),
+        F.transform(
+            F.filter(top_fields, lambda x: x["prop"] != list_prop),
+            lambda x: F.struct(x["prop"].alias("prop"), x["value"].alias("value")),
+        ),
+        F.when(F.col("model").isin(C.LAWYER_MODEL, C.OFFICER_MODEL), listed).otherwise(F.slice(listed, 1, 0)),
     )
     return ok.select("ds", F.col("kg_id").alias("key"), clean_flat(fields, rules).alias("doc"))
 
@@ -155,6 +163,11 @@ def clean_crawl_records(spark: SparkSession, root: str) -> DataFrame:
     return clean_records(_admitted(spark, root), _aliases(spark, root), cleaning_rules(spark, root))
 
 
+def crawled_member_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Dated memberships of lawyers and officers, from successive crawls of their firms."""
+    return P.member_periods(clean_crawl_records(spark, root))
+
+
 def run_clean_crawl(spark: SparkSession, root: str, out_root: str, ds: str) -> None:
     """Writes one landing day of cleaned crawl records as ``key<TAB>json`` lines."""
     from entitykit.plans.entities import cleaning_rules

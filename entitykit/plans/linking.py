@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from entitykit.functions.text import clean_company_name
 from entitykit.operators import linking as L
 from entitykit.operators.documents import entity_docs
+from entitykit.plans.entities import run_clean_store
 from entitykit.session import fresh_dir, stage
 from entitykit.sources.sinks import write_keyed_lines
-from entitykit.sources.tables import read_table
+from entitykit.sources.tables import read_keyed_lines, read_table
 
 DEFAULT_AS_OF = "2024-04-01"
 
@@ -158,6 +160,32 @@ def run_next_store(spark: SparkSession, root: str, source: str, as_of: str, out:
     write_keyed_lines(changed.select(F.concat_ws("\t", "key", "doc").alias("line")), out)
 
 
+def run_link_store(spark: SparkSession, store: DataFrame, root: str, as_of: str, out: str) -> DataFrame:
+    """Links all three external tables to ``store`` by cleaned name and writes its next version.
+
+    The store is decoded once for all sources, and its documents are joined once with the
+    changed link sets of all three properties.  Returns the added links.
+    """
+    view = stage(L.link_view(entity_docs(store), [prop for _, prop, _ in SOURCES.values()]), "link-view")
+    mapped = None
+    for scan, prop, resolve in SOURCES.values():
+        named = scan(spark, root).withColumn("name", clean_company_name(F.col("name"))).where("name <> ''")
+        part = L.map_ids(view, named, prop, as_of, resolve).where("kind <> 'stock'").withColumn("prop", F.lit(prop))
+        mapped = part if mapped is None else mapped.unionByName(part)
+    mapped = stage(mapped, "link-store")
+    next_store = L.upsert_link_sets(store, mapped.where("kind = 'changed'"), as_of)
+    write_keyed_lines(next_store.select(F.concat_ws("\t", "key", "doc").alias("line")), out)
+    added = mapped.where("kind = 'added'").select("prop", "kg_id", F.explode("links").alias("link"))
+    return added.select("prop", F.col("link.id").alias("ext_id"), "kg_id", F.col("link.name").alias("name"))
+
+
+def link_cleaned_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleans the store, then links the partner, CRM and review tables to it by cleaned name."""
+    out = fresh_dir(spark, "link-cleaned")
+    run_clean_store(spark, root, f"{out}/clean")
+    return run_link_store(spark, read_keyed_lines(spark, f"{out}/clean"), root, as_of, f"{out}/next")
+
+
 def link_coverage_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per source: records linked, matchable by name, unmatched, and entities holding links."""
     props = [prop for _, prop, _ in SOURCES.values()]
