@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitykit.functions import json as J
@@ -13,6 +13,10 @@ MEMBER_IDS = {LAWYER_LIST_PROP: "P00000065", OFFICER_LIST_PROP: "P00000019"}
 CRAWL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
+def _identities(prop: str, field: str) -> Column:
+    return F.transform(J.as_list(J.get(F.col("v"), prop)), lambda m: J.scalar_text(J.get(m, field)))
+
+
 def crawled_members(docs: DataFrame) -> DataFrame:
     """``(kg_id, prop, time, member)`` of flat crawl documents, repeated lines once.
 
@@ -22,11 +26,7 @@ def crawled_members(docs: DataFrame) -> DataFrame:
     v = docs.select(J.parse("doc").alias("v"))
     crawled = J.text(J.get(F.col("v"), "@crawler_time"))
     lists = F.array(*[
-        F.struct(
-            F.lit(prop).alias("prop"),
-            F.transform(J.as_list(J.get(F.col("v"), prop)), lambda m, field=field: J.scalar_text(J.get(m, field))).alias("members"),
-        )
-        for prop, field in MEMBER_IDS.items()
+        F.struct(F.lit(prop).alias("prop"), _identities(prop, field).alias("members")) for prop, field in MEMBER_IDS.items()
     ])
     rows = v.select(
         J.text(J.get(F.col("v"), "@kg_id")).alias("kg_id"),

@@ -40,7 +40,7 @@ def vocabulary_in_use(store: DataFrame, vocab: DataFrame) -> DataFrame:
     Checked against an empty vocabulary, every value is a violation, so the values are
     those that admission looks at.
     """
-    used = violations(store, AdmissionRules(), checks=["vocabulary"], id_cols=["key"]).select(
+    used = violations(store, AdmissionRules(checked_props=[]), checks=["vocabulary"], id_cols=["key"]).select(
         F.col("code").alias("prop"), "value", "key"
     )
     counts = used.groupBy("prop", "value").agg(F.countDistinct("key").alias("entities"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from entitykit.operators import backups as B
+from entitykit.plans.backups import run_thin_snapshot_table
 
 AS_OF = "2024-03-31 12:00:00"
 
@@ -51,3 +52,14 @@ def test_snapshot_table_forms(spark):
     assert kept.count() == 3 * len(keep_hours)
     young = B.expire_snapshot_table(table, "snapshot_ts", AS_OF)
     assert {int((base - r.snapshot_ts).total_seconds() // 3600) for r in young.collect()} == {0, 25, 26, 40, 720}
+
+
+def test_whole_hours_are_thinned(spark, tmp_path):
+    hours = ["2024-03-31 11:00", "2024-03-30 10:00", "2024-03-30 11:00", "2024-03-29 22:00", "2024-03-29 23:00", "2024-02-01 05:00"]
+    table = spark.createDataFrame([(h, s) for h in hours for s in ("a", "b")], "snapshot string, store string").selectExpr(
+        "cast(snapshot as timestamp_ntz) snapshot", "store"
+    )
+    kept = run_thin_snapshot_table(spark, table, AS_OF, str(tmp_path / "once"))
+    # the 30th 11:00 is 25 hours old; 10:00 is not the last hour of its day
+    assert sorted((str(r.snapshot)[:16], r.store) for r in kept.collect()) == sorted((hours[i], s) for i in (0, 2, 4) for s in "ab")
+    assert run_thin_snapshot_table(spark, kept, AS_OF, str(tmp_path / "twice")).exceptAll(kept).count() == 0

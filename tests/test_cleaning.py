@@ -83,3 +83,13 @@ def test_flat_record_rules(spark):
                                 {"P00000011": "注销", "P00000057": "罚款(五万)"}]
     assert out["P00000050"] == []
     assert "P00000015" not in out
+
+
+def test_aliases_and_bare_values(spark):
+    out = clean(spark, {
+        "P00000100": {"@value": ["甲 (北京)**", "NONE"]}, "P00000007": " ", "P00000006": "2010年3月1日",
+        "P00000008": "<b>x</b>", "P00000050": "", "P00000009": 5,
+    })
+    assert out == {
+        "P00000100": {"@value": ["甲（北京）", "NONE"]}, "P00000007": "NONE", "P00000006": "2010-3-1", "P00000050": "", "P00000009": 5,
+    }

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from entitykit.plans.admission import VIOLATION_KEY, admission_rules
 from entitykit.operators.admission import violations
 from entitykit.plans.crawl import LAWYER_COLUMNS, ingest_lawyers
+from entitykit.plans.codes import daily_code_requests
 from entitykit.streaming.ingest import start_ingest_stream
+from entitykit.streaming.requests import start_request_stream
 from entitykit.streaming.validate import read_violations, start_validate_stream
 
 
@@ -52,3 +54,14 @@ def test_a_day_two_days_older_is_taken_in(spark, odd, tmp_path):
         start_ingest_stream(spark, root, odd, out, ckpt).awaitTermination()
     days = {str(r.ds) for r in spark.read.parquet(out).select("ds").distinct().collect()}
     assert days == {"2024-03-01", "2024-03-03"}
+
+
+def test_request_stream_sends_each_code_once(spark, odd, tmp_path):
+    root = split_copy(spark, odd, "code_seeds", str(tmp_path / "in"), 3)
+    sink, ckpt = {"path": str(tmp_path / "out")}, str(tmp_path / "ckpt")
+    start_request_stream(spark, root, "2024-04-01", "u", sink, ckpt, max_files=2).awaitTermination()
+    spark.read.parquet(os.path.join(odd, "code_seeds.parquet")).write.mode("append").parquet(f"{root}/code_seeds.parquet")
+    start_request_stream(spark, root, "2024-04-01", "u", sink, ckpt, max_files=2).awaitTermination()
+    got = [r.query for r in spark.read.json(sink["path"]).collect()]
+    want = [r.query for r in daily_code_requests(spark, odd, "2024-04-01").collect()]
+    assert sorted(got) == sorted(want)
