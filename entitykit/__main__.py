@@ -47,6 +47,16 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of", required=True)
     p.add_argument("--out", required=True)
 
+    p = sub.add_parser("link-store", help="the store linked to all three sources by cleaned name, as key<TAB>json lines")
+    p.add_argument("--root", required=True)
+    p.add_argument("--as-of", required=True)
+    p.add_argument("--out", required=True)
+
+    p = sub.add_parser("load-refreshed", help="the store with the refreshed documents that pass admission")
+    p.add_argument("--root", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--held-out", required=True, help="folder for the documents held back, with their codes")
+
     p = sub.add_parser("build-shops", help="shop entities, split by known and unknown company")
     p.add_argument("--root", required=True)
     p.add_argument("--known-out", required=True)
@@ -58,6 +68,17 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--user", required=True)
     p.add_argument("--out", required=True, help="folder for the JSON request files")
 
+    p = sub.add_parser("stored-requests", help="lookup requests for the credit codes in the store")
+    p.add_argument("--root", required=True)
+    p.add_argument("--user", required=True)
+    p.add_argument("--out", required=True, help="folder for the JSON request files")
+
+    p = sub.add_parser("import-rules", help="tab-separated rule files as rule tables below --root")
+    p.add_argument("--root", required=True)
+    p.add_argument("--aliases", help="raw field name and property; a later line wins")
+    p.add_argument("--kinds", help="property and kind (date or money)")
+    p.add_argument("--vocab", help="property and allowed value")
+
     p = sub.add_parser("thin-backups", help="the backups to remove under the retention policy")
     p.add_argument("--root", required=True)
     p.add_argument("--as-of", required=True)
@@ -67,6 +88,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--root", required=True)
     p.add_argument("--out", required=True)
 
+    for job in ("map-ids", "next-store", "link-store", "load-refreshed", "clean-store"):
+        sub.choices[job].add_argument("--store", help="folder of key<TAB>json lines to read the store from (default: --root)")
+
     args = parser.parse_args(argv)
     spark = _session()
     if args.job == "validate-hour":
@@ -79,15 +103,25 @@ def main(argv: list[str] | None = None) -> None:
         run_ingest_lawyers(spark, args.root, args.rules or args.root, args.out, args.ds)
     elif args.job == "map-ids":
         from entitykit.plans import linking
-        from entitykit.sources.tables import read_table
+        from entitykit.sources.tables import read_store
 
         scan = linking.SOURCES[args.source][0]
-        linking.run_map_ids(spark, read_table(spark, args.root, "kg_store"), scan(spark, args.root),
+        linking.run_map_ids(spark, read_store(spark, args.root, args.store), scan(spark, args.root),
                             args.source, args.out, args.as_of)
     elif args.job == "next-store":
         from entitykit.plans.linking import run_next_store
 
-        run_next_store(spark, args.root, args.source, args.as_of, args.out)
+        run_next_store(spark, args.root, args.source, args.as_of, args.out, args.store)
+    elif args.job == "link-store":
+        from entitykit.plans.linking import run_link_store
+        from entitykit.sources.tables import read_store
+
+        run_link_store(spark, read_store(spark, args.root, args.store), args.root, args.as_of, args.out)
+    elif args.job == "load-refreshed":
+        from entitykit.plans.entities import run_load_refreshed
+        from entitykit.sources.tables import read_store
+
+        run_load_refreshed(spark, read_store(spark, args.root, args.store), args.root, args.out, args.held_out)
     elif args.job == "build-shops":
         from entitykit.plans.shops import run_build_shops
 
@@ -96,6 +130,15 @@ def main(argv: list[str] | None = None) -> None:
         from entitykit.plans.codes import run_daily_code_requests
 
         run_daily_code_requests(spark, args.root, args.as_of, args.user, {"format": "json", "path": args.out})
+    elif args.job == "stored-requests":
+        from entitykit.plans.codes import run_stored_code_requests
+
+        run_stored_code_requests(spark, args.root, args.user, {"format": "json", "path": args.out})
+    elif args.job == "import-rules":
+        from entitykit.plans.rules import run_import_rules
+
+        files = {"field_aliases": args.aliases, "prop_kinds": args.kinds, "prop_vocab": args.vocab}
+        run_import_rules(spark, {table: path for table, path in files.items() if path}, args.root)
     elif args.job == "thin-backups":
         from entitykit.plans.backups import run_thin_backups
         from entitykit.sources.tables import read_table
@@ -104,7 +147,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "clean-store":
         from entitykit.plans.entities import run_clean_store
 
-        run_clean_store(spark, args.root, args.out)
+        run_clean_store(spark, args.root, args.out, lines=args.store)
 
 
 if __name__ == "__main__":

@@ -12,7 +12,7 @@ from entitykit.operators.cleaning import CleaningRules, clean_entity
 from entitykit.plans.admission import admission_rules
 from entitykit.session import fresh_dir, stage
 from entitykit.sources.sinks import write_keyed_lines
-from entitykit.sources.tables import read_table
+from entitykit.sources.tables import read_store, read_table
 
 
 def cleaning_rules(spark: SparkSession, root: str) -> CleaningRules:
@@ -110,7 +110,7 @@ def load_refreshed_documents(spark: SparkSession, root: str) -> DataFrame:
     return run_load_refreshed(spark, read_table(spark, root, "kg_store"), root, f"{out}/store", f"{out}/held")
 
 
-def run_clean_store(spark: SparkSession, root: str, out_root: str, files: int | None = None) -> None:
-    """Writes the cleaned store as ``key<TAB>json`` lines."""
-    cleaned = clean_entity_store(spark, root)
+def run_clean_store(spark: SparkSession, root: str, out_root: str, files: int | None = None, lines: str | None = None) -> None:
+    """Writes the cleaned store as ``key<TAB>json`` lines; ``lines`` names a store in that form."""
+    cleaned = clean_store(read_store(spark, root, lines), cleaning_rules(spark, root))
     write_keyed_lines(cleaned.select(F.concat_ws("\t", "key", "doc").alias("line")), out_root, files=files)

@@ -13,7 +13,7 @@ from entitykit.operators.documents import entity_docs
 from entitykit.plans.entities import run_clean_store
 from entitykit.session import fresh_dir, stage
 from entitykit.sources.sinks import write_keyed_lines
-from entitykit.sources.tables import read_keyed_lines, read_table
+from entitykit.sources.tables import read_keyed_lines, read_store, read_table
 
 DEFAULT_AS_OF = "2024-04-01"
 
@@ -154,9 +154,9 @@ def next_store_version(spark: SparkSession, store: DataFrame, source_df: DataFra
     return L.apply_link_changes(store, changed, prop, as_of)
 
 
-def run_next_store(spark: SparkSession, root: str, source: str, as_of: str, out: str) -> None:
+def run_next_store(spark: SparkSession, root: str, source: str, as_of: str, out: str, lines: str | None = None) -> None:
     """Writes the next store version as ``key<TAB>json`` lines to a folder of its own."""
-    changed = next_store_version(spark, read_table(spark, root, "kg_store"), SOURCES[source][0](spark, root), source, as_of)
+    changed = next_store_version(spark, read_store(spark, root, lines), SOURCES[source][0](spark, root), source, as_of)
     write_keyed_lines(changed.select(F.concat_ws("\t", "key", "doc").alias("line")), out)
 
 

@@ -81,17 +81,21 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 def read_rule_file(spark: SparkSession, path: str, columns: list[str], numbered: bool = False) -> DataFrame:
-    """Reads a tab-separated rule file (aliases, property kinds, seeds) as text columns.
+    """Reads a tab-separated rule file (aliases, property kinds, vocabulary) as text columns.
 
-    Every line is read whole, the last one included, whether or not the file ends in a
-    newline.  ``numbered`` adds ``line_no``, increasing in file order, so that a rule
-    defined twice can take its later line.
+    A rule file is small and read whole, the last line included, whether or not it ends in
+    a newline.  ``numbered`` adds ``line_no`` in file order, so that a rule defined twice
+    can take its later line.
     """
-    schema = ", ".join(f"{c} string" for c in columns)
-    df = spark.read.schema(schema).option("sep", "\t").option("quote", "").csv(path)
-    if numbered:
-        df = df.withColumn("line_no", F.monotonically_increasing_id())
-    return df
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\r?\n")).alias("line_no", "line"))
+    fields = F.split("line", "\t")
+    rules = lines.where("line <> ''").select("line_no", *[F.get(fields, i).alias(c) for i, c in enumerate(columns)])
+    return rules if numbered else rules.drop("line_no")
+
+
+def read_store(spark: SparkSession, root: str, lines: str | None = None) -> DataFrame:
+    """The store ``(key, doc)``: from the ``key<TAB>json`` lines of a folder, or from ``root``."""
+    return read_keyed_lines(spark, lines).select("key", "doc") if lines else read_table(spark, root, "kg_store")
 
 
 def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
