@@ -55,7 +55,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def link_groups(spark: SparkSession, root: str) -> DataFrame:
     """``(group, member)``: stored links of the three properties plus the review additions.
 
-    The store is decoded once into its link view, written to the work folder, and
+    Review records are added to every entity of their name, so those of one name connect
+    the same entities: the name is their group, whatever their number.  The store is decoded once into its link view, written to the work folder, and
     every link property and the review name matching read that view.
     """
     view = stage(L.link_view(entity_docs(read_table(spark, root, "kg_store")), LINK_PROPS), "cluster-view")
@@ -66,16 +67,22 @@ def link_groups(spark: SparkSession, root: str) -> DataFrame:
         )
         stored = part if stored is None else stored.unionByName(part)
     links = L.stored_links(view, L.REVIEW_PROP)
-    added = L.all_matches(L.unlinked_records(review_source(spark, root), links), L.name_index(view))
-    extra = added.select(
-        F.concat_ws(":", F.lit(L.REVIEW_PROP), F.col("ext_id")).alias("group"), F.col("kg_id").alias("member")
+    added = L.unlinked_records(review_source(spark, root), links).where(F.col("name") != L.BLANK_NAME)
+    extra = L.name_index(view).join(added.select("name"), "name", "left_semi").select(
+        F.concat_ws(":", F.lit("name"), F.col("name")).alias("group"), F.col("kg_id").alias("member")
     )
     return stored.unionByName(extra)
 
 
+def shared_groups(memberships: DataFrame) -> DataFrame:
+    """The memberships of groups with two members or more; the others connect nothing."""
+    shared = memberships.groupBy("group").agg(F.min("member").alias("_first"), F.max("member").alias("_last"))
+    return memberships.join(shared.where("_first < _last"), "group", "left_semi")
+
+
 def shared_link_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Entities in components of two or more, with the component's smallest id and size."""
-    comps = connected_components(link_groups(spark, root))
+    comps = connected_components(shared_groups(stage(link_groups(spark, root), "cluster-links")))
     sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (
         comps.join(sizes.where(F.col("size") >= 2), "label")

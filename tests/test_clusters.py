@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from entitykit.plans.clusters import connected_components
+from entitykit.plans.clusters import connected_components, shared_groups
 
 
 def test_long_chain_and_hub(spark):
@@ -40,3 +40,9 @@ def test_components_match_union_find(spark):
     expected = {m: min(ms) for ms in groups.values() for m in ms}
     got = {r.member: r.label for r in connected_components(spark.createDataFrame(rows, "group string, member string")).collect()}
     assert got == expected
+
+
+def test_groups_of_one_are_left_out(spark):
+    rows = [("a", "m1"), ("a", "m1"), ("b", "m1"), ("b", "m2"), ("c", "m3")]
+    got = shared_groups(spark.createDataFrame(rows, "group string, member string")).collect()
+    assert sorted(map(tuple, got)) == [("b", "m1"), ("b", "m2")]
