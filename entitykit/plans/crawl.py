@@ -9,6 +9,7 @@ from entitykit import rules as R
 from entitykit.functions import values as V
 from entitykit.operators import crawl as C
 from entitykit.operators import periods as P
+from entitykit.session import stage
 from entitykit.sources.sinks import partition_path, replace_partition, write_keyed_lines
 from entitykit.sources.tables import read_partitions, read_table
 
@@ -165,7 +166,8 @@ def clean_crawl_records(spark: SparkSession, root: str) -> DataFrame:
 
 def crawled_member_periods(spark: SparkSession, root: str) -> DataFrame:
     """Dated memberships of lawyers and officers, from successive crawls of their firms."""
-    return P.member_periods(clean_crawl_records(spark, root))
+    # written first: every property read from a document would clean it again
+    return P.member_periods(stage(clean_crawl_records(spark, root), "crawl-clean"))
 
 
 def run_clean_crawl(spark: SparkSession, root: str, out_root: str, ds: str) -> None:
