@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -75,14 +76,22 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: flo
     ``vectors (vec_id, embedding)`` are both the entries and, where ``is_query`` holds, the
     queries; a query is no candidate of its own.  ``share`` of all distinct vectors is seen
     by each query, but at least ``LEAST_SEEN``: lower it where the vectors form clear groups.  Ties go to the smaller id.
-    Vectors that are not ``usable``, of another length than the longest, or without an id
-    take no part.
+    Vectors of each length are searched by themselves.  Those that are not ``usable`` or
+    without an id take no part.
     """
     rows = vectors.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")
     ).where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    longest = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
-    rows = rows.where(F.size("embedding") == longest)
+    lengths = sorted(r[0] for r in rows.select(F.size("embedding")).distinct().collect())
+    if not lengths:
+        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    return reduce(DataFrame.unionByName, [
+        _search_length(rows.where(F.size("embedding") == length), length, is_query, k, share) for length in lengths
+    ])
+
+
+def _search_length(rows: DataFrame, length: int, is_query: Column, k: int, share: float) -> DataFrame:
+    """``search`` among usable vectors of one length."""
     # of equal vectors only the k + 1 smallest ids can be among the nearest
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     entries = stage(
@@ -91,10 +100,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: flo
         "vector-entries",
     )
     total = entries.count()
-    kind = "query_id bigint, rank int, vec_id bigint, score double"
-    if not total:
-        return vectors.sparkSession.createDataFrame([], kind)
-    half = max(1, longest // 2)
+    half = max(1, length // 2)
     sample = np.array(entries.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_ROWS).toPandas()["embedding"].tolist(), dtype=np.float64)
     size = int(min(MOST_CENTROIDS, max(1, (total / ENTRIES_PER_CELL) ** 0.5)))
     books = [fit_codebook(sample[:, :half], size), fit_codebook(sample[:, half:], size)]

@@ -39,3 +39,10 @@ def test_fewer_candidates_than_asked_for_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 0.5]), (2, [3.0, 0.5])], "vec_id bigint, embedding array<float>")
     assert [(r.vec_id, r.score) for r in V.search(table, F.col("vec_id") % 20 == 0).orderBy("rank").collect()] == [(2, 4.0), (1, 2.0)]
     assert V.search(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_each_length_is_searched_by_itself(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1.0, 0.5]), (2, [3.0, 0.5]), (20, [1.0, 0.0, 2.0]), (21, [2.0, 1.0, 1.0]), (40, [1.0, 1.0, 1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    got = V.search(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in got] == [(0, 2, 4.0), (0, 1, 2.0), (20, 21, 4.0)]
