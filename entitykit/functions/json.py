@@ -1,7 +1,7 @@
 """Column expressions over JSON documents, read through Spark's Variant type.
 
-A document is parsed once with ``try_parse_json``; unparseable text becomes NULL instead of
-failing the job.  Variant keeps the differences the store cares about: a key that is absent
+A document is parsed once with ``parse``; unparseable text becomes NULL instead of failing
+the job.  Variant keeps the differences the store cares about: a key that is absent
 (SQL NULL from a path lookup), a key holding JSON ``null`` (``is_variant_null``), and the
 JSON type of every value.  ``to_json`` of a Variant is compact, with object keys in ascending
 order and non-ASCII characters unescaped, so it doubles as a canonical form for comparing
@@ -10,6 +10,8 @@ JSON values regardless of key order.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,20 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# stands behind a text while it is parsed, and is found again only if nothing follows the value
+_END = "\u0000"
+
+
 def parse(text: Column | str) -> Column:
-    """Variant of a JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(_c(text))
+    """Variant of a JSON text, NULL when the text is not valid JSON.
+
+    Text after the value makes it invalid, though Spark's own parser would stop before it.
+    So does a key that an object repeats.  Integers of more than 38 digits become doubles.
+    """
+    ended = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f",{json.dumps(_END)}]")))
+    return F.when(
+        F.try_variant_get(ended, "$[1]", "string") == _END, F.try_variant_get(ended, "$[0]", "variant")
+    )
 
 
 def key_path(*keys: str | int) -> str:

@@ -36,6 +36,8 @@ def changed(fn):
 CASES = [
     ("002", lambda: "[]"),
     ("002", lambda: '{"@kg_id": "e1"'),
+    ("002", lambda: doc(VALID) + " x"),
+    ("002", lambda: doc(VALID) + "}"),
     ("003", lambda: changed(lambda d: d.pop("@creatTime"))),
     ("011", lambda: changed(lambda d: d.update({"@type": None}))),
     ("004", lambda: changed(lambda d: d.update({"P00000004": "x"}))),
