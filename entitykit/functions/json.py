@@ -31,9 +31,9 @@ def parse(text: Column | str) -> Column:
     So does a key that an object repeats.  Integers of more than 38 digits become doubles.
     """
     ended = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f",{json.dumps(_END)}]")))
-    return F.when(
-        F.try_variant_get(ended, "$[1]", "string") == _END, F.try_variant_get(ended, "$[0]", "variant")
-    )
+    parts = F.try_variant_get(ended, "$", "array<variant>")
+    # an index rather than a condition around the value, so that Spark parses the text once
+    return F.get(parts, F.when(F.try_variant_get(F.get(parts, 1), "$", "string") == _END, 0))
 
 
 def key_path(*keys: str | int) -> str:
