@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from entitykit.functions.chinese import simplify
+from entitykit.functions.chinese import simplification_table
 
 # Full-width forms U+FF01..U+FF5E fold to ASCII U+0021..U+007E; the ideographic space
 # becomes a space and 。【】 become .[]; nothing else changes (、 stays, this is not NFKC).
@@ -24,6 +24,14 @@ def fold_width(col: Column) -> Column:
     return F.translate(col, _FULL, _HALF)
 
 
+def fold_and_simplify(col: Column) -> Column:
+    """Folds width and simplifies characters in one pass; plain ASCII text is left as it is."""
+    traditional, simplified = simplification_table()
+    return F.when(F.octet_length(col) == F.char_length(col), col).otherwise(
+        F.translate(col, _FULL + traditional, _HALF + simplified)
+    )
+
+
 def trim_unicode(col: Column) -> Column:
     return F.regexp_replace(col, rf"^{WS}+|{WS}+$", "")
 
@@ -34,7 +42,7 @@ def remove_whitespace(col: Column) -> Column:
 
 def normalize_text(col: Column) -> Column:
     """The general text rule: fold width, simplify, trim Unicode white space."""
-    return trim_unicode(simplify(fold_width(col)))
+    return trim_unicode(fold_and_simplify(col))
 
 
 def clean_company_name(col: Column) -> Column:
@@ -42,7 +50,7 @@ def clean_company_name(col: Column) -> Column:
 
     Trailing asterisks are stripped, then trailing backticks.
     """
-    s = F.translate(simplify(fold_width(col)), "()", "（）")
+    s = F.translate(fold_and_simplify(col), "()", "（）")
     s = remove_whitespace(s)
     s = F.regexp_replace(s, r"\*+$", "")
     return F.regexp_replace(s, r"`+$", "")
@@ -50,7 +58,7 @@ def clean_company_name(col: Column) -> Column:
 
 def clean_penalty_text(col: Column) -> Column:
     """Penalty texts: fold, simplify, trim, drop all white space and literal ``\\r``/``\\n``."""
-    s = remove_whitespace(trim_unicode(simplify(fold_width(col))))
+    s = remove_whitespace(trim_unicode(fold_and_simplify(col)))
     return F.replace(F.replace(s, F.lit("\\r"), F.lit("")), F.lit("\\n"), F.lit(""))
 
 

@@ -121,7 +121,7 @@ def bare_rule(prop: Column, s: Column, rules: CleaningRules) -> Column:
 
 def _string_rule(x: Column, rule) -> Column:
     """Applies ``rule`` to the text of a string Variant, binding the text once."""
-    return J.let(F.struct(J.is_string(x).alias("is_str"), J.text(x).alias("s")), lambda b: F.when(b["is_str"], _var(rule(b["s"]))).otherwise(x))
+    return J.let(J.text(x), lambda s: F.when(s.isNotNull(), _var(rule(s))).otherwise(x))
 
 
 def _clean_record(prop: Column, r: Column, flat: bool = False) -> Column:
@@ -169,15 +169,19 @@ def clean_property(prop: Column, pv: Column, rules: CleaningRules) -> Column:
     Returns NULL when the property is to be removed (null or markup value, or an
     emptied history).  Each intermediate value is bound once with ``let``.
     """
-    base = F.struct(
-        pv.alias("pv"),
-        J.get(pv, "@value").alias("val"),
-        J.as_list(J.get(pv, "@history")).alias("hist"),
-        J.as_list(J.get(pv, "@value")).alias("items"),
-        J.is_string(J.get(pv, "@value")).alias("is_str"),
-        J.text(J.get(pv, "@value")).alias("s"),
-        J.kind(J.get(pv, "@value")).alias("kind"),
-    )
+    def read(val: Column) -> Column:
+        # the type is found once; for a long list that costs more than the cleaning itself
+        return J.let(J.kind(val), lambda kind: F.struct(
+            pv.alias("pv"),
+            val.alias("val"),
+            J.as_list(J.get(pv, "@history")).alias("hist"),
+            F.when(kind == "array", J.as_list(val)).alias("items"),
+            F.coalesce(kind == "string", F.lit(False)).alias("is_str"),
+            F.when(kind == "string", F.try_variant_get(val, "$", "string")).alias("s"),
+            kind.alias("kind"),
+        ))
+
+    base = J.let(J.get(pv, "@value"), read)
     return J.let(base, lambda b: J.let(_stage_values(prop, b, rules), lambda c: J.let(_stage_history(prop, c), _assemble)))
 
 
@@ -213,9 +217,12 @@ def _stage_history(prop: Column, c: Column) -> Column:
                 repaired.alias("repaired"), (deduped | merged_some | reopen).alias("touched"),
             )
 
-        return J.let(F.when(c["member"], merge_stints(kept)).otherwise(kept), after_merge)
+        return J.let(F.when(c["member"] & (F.size(kept) > 1), merge_stints(kept)).otherwise(kept), after_merge)
 
-    kept = F.transform(surviving_positions(c["cleaned_hist"]), lambda i: F.get(c["cleaned_hist"], i))
+    kept = F.when(
+        F.size(c["cleaned_hist"]) > 1,
+        F.transform(surviving_positions(c["cleaned_hist"]), lambda i: F.get(c["cleaned_hist"], i)),
+    ).otherwise(c["cleaned_hist"])
     return J.let(kept, repair)
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from entitykit import rules as R
 from entitykit.operators.admission import AdmissionRules, violation_report, violations
+from entitykit.session import spread
 from entitykit.sources.sinks import partition_path, replace_partition
-from entitykit.sources.tables import read_partitions, read_table
+from entitykit.sources.tables import read_documents, read_partitions, read_table
 
 VIOLATION_KEY = ["ds", "hour", "key", "code", "prop", "path", "value"]
 VIOLATION_SCHEMA = "hour string, key string, code string, prop string, path string, value string, ds string"
@@ -28,7 +29,7 @@ def admission_rules(spark: SparkSession, root: str) -> AdmissionRules:
 
 
 def _checked(spark: SparkSession, root: str, check: str) -> DataFrame:
-    refresh = read_table(spark, root, "kg_refresh")
+    refresh = read_documents(spark, root, "kg_refresh")
     return violations(refresh, admission_rules(spark, root), checks=[check]).distinct()
 
 
@@ -69,7 +70,7 @@ def check_duplicate_history(spark: SparkSession, root: str) -> DataFrame:
 
 def all_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every violation row of every check over the whole landed table, de-duplicated."""
-    refresh = read_table(spark, root, "kg_refresh")
+    refresh = read_documents(spark, root, "kg_refresh")
     return violations(refresh, admission_rules(spark, root)).distinct()
 
 
@@ -88,7 +89,7 @@ def validate_refresh_hour(
     spark: SparkSession, root: str, ds: str | None = None, hour: str | None = None
 ) -> DataFrame:
     """Admission report for one landed hour, or for every hour (each separately) by default."""
-    refresh = read_partitions(spark, root, "kg_refresh", ds=ds, hour=hour)
+    refresh = spread(read_partitions(spark, root, "kg_refresh", ds=ds, hour=hour))
     return validate_refresh(refresh, admission_rules(spark, root))
 
 
@@ -111,7 +112,7 @@ def summarize_violations(viol: DataFrame) -> DataFrame:
 
 def violation_code_summary(spark: SparkSession, root: str) -> DataFrame:
     """Data-quality monitor: violations per landing day and code."""
-    refresh = read_table(spark, root, "kg_refresh")
+    refresh = read_documents(spark, root, "kg_refresh")
     return summarize_violations(violations(refresh, admission_rules(spark, root)))
 
 

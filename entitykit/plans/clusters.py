@@ -18,7 +18,7 @@ from entitykit.operators import linking as L
 from entitykit.operators.documents import entity_docs
 from entitykit.plans.linking import review_source
 from entitykit.session import stage
-from entitykit.sources.tables import read_table
+from entitykit.sources.tables import read_documents
 
 LINK_PROPS = [L.PARTNER_PROP, L.CRM_PROP, L.REVIEW_PROP]
 
@@ -59,7 +59,7 @@ def link_groups(spark: SparkSession, root: str) -> DataFrame:
     the same entities: the name is their group, whatever their number.  The store is decoded once into its link view, written to the work folder, and
     every link property and the review name matching read that view.
     """
-    view = stage(L.link_view(entity_docs(read_table(spark, root, "kg_store")), LINK_PROPS), "cluster-view")
+    view = stage(L.link_view(entity_docs(read_documents(spark, root, "kg_store")), LINK_PROPS), "cluster-view")
     stored = None
     for prop in LINK_PROPS:
         part = L.stored_links(view, prop).select(

@@ -9,7 +9,7 @@ from entitykit import rules as R
 from entitykit.functions import values as V
 from entitykit.operators import crawl as C
 from entitykit.operators import periods as P
-from entitykit.session import stage
+from entitykit.session import spread, stage
 from entitykit.sources.sinks import partition_path, replace_partition, write_keyed_lines
 from entitykit.sources.tables import read_partitions, read_table
 
@@ -19,7 +19,7 @@ LAWYER_SCHEMA = "local_id string, licence string, name string, firm string, id_t
 
 
 def _admitted(spark: SparkSession, root: str, ds: str | None = None) -> DataFrame:
-    return C.admit(read_partitions(spark, root, "crawl_lines", ds=ds))
+    return C.admit(spread(read_partitions(spark, root, "crawl_lines", ds=ds)))
 
 
 def _aliases(spark: SparkSession, root: str) -> dict[str, str]:
@@ -53,7 +53,7 @@ def lawyer_entities(crawl: DataFrame, aliases: dict[str, str]) -> DataFrame:
 
 def ingest_lawyers(spark: SparkSession, root: str, ds: str | None = None) -> DataFrame:
     """Distinct lawyer entities per landing day (one day, or every day by default)."""
-    crawl = read_partitions(spark, root, "crawl_lines", ds=ds)
+    crawl = spread(read_partitions(spark, root, "crawl_lines", ds=ds))
     return lawyer_entities(crawl, _aliases(spark, root))
 
 

@@ -10,9 +10,9 @@ from entitykit.functions import json as J
 from entitykit.operators.admission import AdmissionRules, violations
 from entitykit.operators.cleaning import CleaningRules, clean_entity
 from entitykit.plans.admission import admission_rules
-from entitykit.session import fresh_dir, stage
+from entitykit.session import fresh_dir, spread, stage
 from entitykit.sources.sinks import write_keyed_lines
-from entitykit.sources.tables import read_store, read_table
+from entitykit.sources.tables import read_documents, read_store, read_table
 
 
 def cleaning_rules(spark: SparkSession, root: str) -> CleaningRules:
@@ -25,13 +25,15 @@ def clean_store(store: DataFrame, rules: CleaningRules) -> DataFrame:
 
     Documents that do not parse are passed through unchanged, so nothing is lost.
     """
-    v = J.parse("doc")
-    return store.select("key", F.when(J.is_object(v), clean_entity(v, rules)).otherwise(F.col("doc")).alias("doc"))
+    v = F.col("v")
+    return store.select("key", "doc", J.parse("doc").alias("v")).select(
+        "key", F.when(J.is_object(v), clean_entity(v, rules)).otherwise(F.col("doc")).alias("doc")
+    )
 
 
 def clean_entity_store(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned store, one row per stored row."""
-    return clean_store(read_table(spark, root, "kg_store"), cleaning_rules(spark, root))
+    return clean_store(read_documents(spark, root, "kg_store"), cleaning_rules(spark, root))
 
 
 def vocabulary_in_use(store: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def run_load_refreshed(spark: SparkSession, store: DataFrame, root: str, out: st
     ``held_out`` with their violation codes.  Returns the rows of the new version.
     """
     screened = stage(
-        screen_refreshed(read_table(spark, root, "kg_refresh"), cleaning_rules(spark, root), admission_rules(spark, root)),
+        screen_refreshed(read_documents(spark, root, "kg_refresh"), cleaning_rules(spark, root), admission_rules(spark, root)),
         "refresh-screened",
     )
     screened.where("codes is not null").write.parquet(held_out)
@@ -112,5 +114,5 @@ def load_refreshed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def run_clean_store(spark: SparkSession, root: str, out_root: str, files: int | None = None, lines: str | None = None) -> None:
     """Writes the cleaned store as ``key<TAB>json`` lines; ``lines`` names a store in that form."""
-    cleaned = clean_store(read_store(spark, root, lines), cleaning_rules(spark, root))
+    cleaned = clean_store(spread(read_store(spark, root, lines)), cleaning_rules(spark, root))
     write_keyed_lines(cleaned.select(F.concat_ws("\t", "key", "doc").alias("line")), out_root, files=files)

@@ -13,13 +13,13 @@ from entitykit.operators.documents import entity_docs
 from entitykit.plans.entities import run_clean_store
 from entitykit.session import fresh_dir, stage
 from entitykit.sources.sinks import write_keyed_lines
-from entitykit.sources.tables import read_keyed_lines, read_store, read_table
+from entitykit.sources.tables import read_documents, read_keyed_lines, read_store, read_table
 
 DEFAULT_AS_OF = "2024-04-01"
 
 
 def _entities(spark: SparkSession, root: str) -> DataFrame:
-    return entity_docs(read_table(spark, root, "kg_store"))
+    return entity_docs(read_documents(spark, root, "kg_store"))
 
 
 def partner_source(spark: SparkSession, root: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from entitykit.operators import shops as S
 from entitykit.sources.sinks import write_keyed_lines
-from entitykit.sources.tables import read_table
+from entitykit.sources.tables import read_documents, read_table
 
 
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, root, "shop_lines"), read_table(spark, root, "kg_store")
+    return read_documents(spark, root, "shop_lines"), read_table(spark, root, "kg_store")
 
 
 def build_shop_entities(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +22,7 @@ def build_shop_entities(spark: SparkSession, root: str) -> DataFrame:
 
 def run_build_shops(spark: SparkSession, shop_path_root: str, store_root: str, known_out: str, unknown_out: str) -> None:
     """The shop job: shop documents of known companies and of unknown ones, written apart."""
-    shops = read_table(spark, shop_path_root, "shop_lines")
+    shops = read_documents(spark, shop_path_root, "shop_lines")
     store = read_table(spark, store_root, "kg_store")
     # records that differ in any field that a document carries stay apart
     docs = S.shop_documents(S.shop_entities(shops, store)).distinct()

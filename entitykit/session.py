@@ -51,6 +51,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def spread(df):
+    """Deals the rows of a scan over all cores if its files give fewer tasks than that.
+
+    For jobs that spend far longer on a row than moving it takes.  A table of many files, or
+    of files with many row groups, is read as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.isStreaming or df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def stage(df, label: str):
     """Writes ``df`` as Parquet below the work folder and returns the table read back.
 

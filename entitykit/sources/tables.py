@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entitykit.session import spread
+
 SCHEMAS: dict[str, str] = {
     # stored entity documents, one JSON object per line
     "kg_store": "key string, doc string",
@@ -49,6 +51,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return _scan(spark, root, name)
 
 
+def read_documents(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of JSON documents for a job that parses all of them: few files still keep all cores busy."""
+    return spread(_scan(spark, root, name))
+
+
 def read_partitions(
     spark: SparkSession, root: str, name: str, ds: str | None = None, hour: str | None = None
 ) -> DataFrame:
