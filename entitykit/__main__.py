@@ -88,7 +88,24 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--root", required=True)
     p.add_argument("--out", required=True)
 
-    for job in ("map-ids", "next-store", "link-store", "load-refreshed", "clean-store"):
+    p = sub.add_parser("repair-store", help="the store with failing documents cleaned, those that still fail set aside")
+    p.add_argument("--root", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--held-out", required=True, help="folder for the documents that still fail, with their codes")
+
+    p = sub.add_parser("log-changes", help="what the refreshes changed about each company")
+    p.add_argument("--root", required=True)
+    p.add_argument("--out", required=True)
+
+    p = sub.add_parser("build-firms", help="store documents of the crawled law firms, as key<TAB>json lines")
+    p.add_argument("--root", required=True)
+    p.add_argument("--out", required=True)
+
+    p = sub.add_parser("refresh-seeds", help="a new seed table below --out, from the companies in the store")
+    p.add_argument("--root", required=True)
+    p.add_argument("--out", required=True)
+
+    for job in ("refresh-seeds", "repair-store", "map-ids", "next-store", "link-store", "load-refreshed", "clean-store"):
         sub.choices[job].add_argument("--store", help="folder of key<TAB>json lines to read the store from (default: --root)")
 
     args = parser.parse_args(argv)
@@ -144,6 +161,24 @@ def main(argv: list[str] | None = None) -> None:
         from entitykit.sources.tables import read_table
 
         run_thin_backups(spark, read_table(spark, args.root, "backup_listing"), args.as_of, args.out)
+    elif args.job == "repair-store":
+        from entitykit.plans.changes import run_repair_documents
+        from entitykit.sources.tables import read_store
+
+        run_repair_documents(spark, read_store(spark, args.root, args.store), args.root, args.out, args.held_out)
+    elif args.job == "log-changes":
+        from entitykit.plans.changes import company_change_log
+
+        company_change_log(spark, args.root).write.partitionBy("ds").parquet(args.out)
+    elif args.job == "build-firms":
+        from entitykit.plans.crawl import run_build_firms
+
+        run_build_firms(spark, args.root, args.out)
+    elif args.job == "refresh-seeds":
+        from entitykit.plans.codes import run_refresh_seeds
+        from entitykit.sources.tables import read_store
+
+        run_refresh_seeds(spark, read_store(spark, args.root, args.store), args.out)
     elif args.job == "clean-store":
         from entitykit.plans.entities import run_clean_store
 

@@ -13,7 +13,6 @@ check needs a shuffle; only the final de-duplication does.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -70,11 +69,6 @@ class AdmissionRules:
         )
 
 
-def _lits(values: Sequence[str]) -> Column:
-    # one literal, however many values there are
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
 def _empty() -> Column:
     return F.array().cast(VIOLATION_TYPE)
 
@@ -180,7 +174,8 @@ def vocabulary_check(prop: Column, pv: Column, hist: Column, rules: AdmissionRul
     val = J.get(pv, "@value")
 
     def bad(code: str, s: Column) -> Column:
-        return s.isNotNull() & ~F.array_contains(_lits(rules.vocab.get(code, [])), s)
+        # Spark looks a longer list up by hash
+        return s.isNotNull() & ~s.isin(rules.vocab.get(code, []))
 
     def top_entry(code: str):
         def per_entry(e, i):

@@ -4,9 +4,8 @@ The plan per source and link property (``P00000093`` partner, ``P00000094`` CRM,
 ``P00000014`` review site)::
 
     source  = source_records(table)                links = stored_links(entities)
-    stock   = reconcile(stored_link_sets, link_sets(refresh_links(links, source)))
-    added   = best_match(unlinked_records(source, links), name_index(entities))
-    changed = changed_link_sets(stock, added, as_of)
+    found   = matched_links(entities, source): refreshed links, and new ones by name
+    mapped  = one row of link sets per entity, from its stored and its found links
 
 Joins are equi-joins on one key.  Whole documents never enter a shuffle: the store is
 decoded into three narrow tables (links, stored link sets, the name index) first.  For
@@ -202,12 +201,6 @@ def best_match(unlinked: DataFrame, index: DataFrame) -> DataFrame:
     return unlinked.where(F.col("name") != BLANK_NAME).join(best, "name", "inner").select("ext_id", "kg_id", "name")
 
 
-def all_matches(unlinked: DataFrame, index: DataFrame) -> DataFrame:
-    """Every distinct ``(ext_id, kg_id)`` pair of same-name candidates (no preference)."""
-    pairs = index.select("name", "kg_id").distinct()
-    return unlinked.where(F.col("name") != BLANK_NAME).join(pairs, "name", "inner").select("ext_id", "kg_id", "name")
-
-
 def link_sets(pairs: DataFrame) -> DataFrame:
     """Per entity, its distinct ``{id, name}`` pairs sorted by id, then name."""
     return pairs.groupBy("kg_id").agg(
@@ -215,6 +208,11 @@ def link_sets(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _replaces(fresh: Column, stored: Column) -> Column:
+    """Whether a refreshed link set takes the place of the stored one: only when it adds a pair."""
+    return F.coalesce(F.size(F.array_except(fresh, stored)) > 0, F.lit(False))
+
+
 def reconcile(stored: DataFrame, fresh: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Replace an entity's stored set by its refreshed set only when that adds a pair.
 
@@ -223,7 +221,7 @@ def reconcile(stored: DataFrame, fresh: DataFrame, as_of: str | dt.date) -> Data
     """
     day = F.lit(str(as_of)).cast("date")
     joined = stored.where(F.size("stored") > 0).join(fresh, "kg_id", "left")
-    changed = F.coalesce(F.size(F.array_except(F.col("links"), F.col("stored"))) > 0, F.lit(False))
+    changed = _replaces(F.col("links"), F.col("stored"))
     return joined.select(
         "kg_id",
         F.when(changed, F.col("links")).otherwise(F.col("stored")).alias("links"),
@@ -232,20 +230,23 @@ def reconcile(stored: DataFrame, fresh: DataFrame, as_of: str | dt.date) -> Data
     )
 
 
-def changed_link_sets(stock: DataFrame, added: DataFrame, as_of: str | dt.date) -> DataFrame:
-    """Entities whose links changed today: union of stock and added links, stamped ``as_of``."""
-    day = F.lit(str(as_of)).cast("date")
-    s = stock.select("kg_id", F.col("links").alias("s_links"), F.col("changed").alias("s_changed"))
-    a = added.select("kg_id", F.col("links").alias("a_links"))
-    both = s.join(a, "kg_id", "full_outer")
-    empty = F.array().cast(LINK_TYPE_DDL)
-    s_links = F.coalesce(F.col("s_links"), empty)
-    a_links = F.coalesce(F.col("a_links"), empty)
-    gains = F.size(F.array_except(a_links, s_links)) > 0
-    is_changed = gains | F.coalesce(F.col("s_changed"), F.lit(False))
-    return both.where(is_changed).select(
-        "kg_id", F.array_sort(F.array_union(s_links, a_links)).alias("links"), day.alias("update_time")
-    )
+def matched_links(view: DataFrame, source: DataFrame, prop: str, resolve: str) -> DataFrame:
+    """``(kg_id, kind, link)``: a ``fresh`` link for each linked record still in the source, and
+    ``added`` ones for the others, by name.
+
+    Every source record is looked up once among the links and once among the names.
+    """
+    index = name_index(view)
+    names = best_per_name(index) if resolve == "best" else index
+    named = names.select(F.col("name").alias("known"), F.col("kg_id").alias("found")).distinct()
+    linked = source.join(stored_links(view, prop), "ext_id", "left")
+    is_linked = F.col("kg_id").isNotNull()
+    # linked records match no name; their ids keep them from meeting in one task
+    known = F.when(is_linked | (F.col("name") == BLANK_NAME), F.concat(F.lit("\0"), "ext_id")).otherwise(F.col("name"))
+    return linked.withColumn("known", known).join(named, "known", "left").select(
+        F.coalesce("kg_id", "found").alias("kg_id"), F.when(is_linked, "fresh").otherwise("added").alias("kind"),
+        F.struct(F.col("ext_id").alias("id"), "name").alias("link"),
+    ).where("kg_id is not null")
 
 
 def map_ids(
@@ -271,19 +272,31 @@ def map_ids(
     view = _view(entities, prop)
     if materialize and view is not entities:
         view = stage(view, "link-view")
-    links = stored_links(view, prop)
-    fresh = link_sets(refresh_links(links, source))
-    stock = reconcile(stored_link_sets(view, prop), fresh, as_of)
-    unlinked = unlinked_records(source, links)
-    index = name_index(view)
-    matched = best_match(unlinked, index) if resolve == "best" else all_matches(unlinked, index)
-    added = link_sets(matched)
-    changed = changed_link_sets(stock, added, as_of)
-    return (
-        stock.select(F.lit("stock").alias("kind"), "kg_id", "links", "update_time")
-        .unionByName(added.select(F.lit("added").alias("kind"), "kg_id", "links", day.alias("update_time")))
-        .unionByName(changed.select(F.lit("changed").alias("kind"), "kg_id", "links", "update_time"))
+    stored = view.select(
+        "kg_id", F.lit("stored").alias("kind"), F.explode_outer(f"links_{prop}").alias("link"), F.col(f"date_{prop}").alias("date")
+    )
+    found = matched_links(view, source, prop, resolve).withColumn("date", F.lit(None).cast("date"))
+
+    def links(kind: str) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("link"))))
+
+    sets = stored.unionByName(found).groupBy("kg_id").agg(
+        links("stored").alias("stored"), links("fresh").alias("fresh"), links("added").alias("added"), F.max("date").alias("date")
+    )
+    has_stock = F.size("stored") > 0
+    replaced = has_stock & _replaces(F.col("fresh"), F.col("stored"))
+    sets = sets.select("kg_id", "stored", "added", "date", replaced.alias("replaced"), F.when(replaced, F.col("fresh")).otherwise(F.col("stored")).alias("stock"))
+    is_changed = F.col("replaced") | _replaces(F.col("added"), F.col("stock"))
+
+    def row(kind: str, when: Column, links: Column, date: Column) -> Column:
+        return F.when(when, F.struct(F.lit(kind).alias("kind"), links.alias("links"), date.alias("update_time")))
+
+    rows = F.array(
+        row("stock", has_stock, F.col("stock"), F.when(F.col("replaced"), day).otherwise(F.col("date"))),
+        row("added", F.size("added") > 0, F.col("added"), day),
+        row("changed", is_changed, F.array_sort(F.array_union("stock", "added")), day),
     )
+    return sets.select("kg_id", F.explode(rows).alias("r")).where("r is not null").select("r.kind", "kg_id", "r.links", "r.update_time")
 
 
 def link_envelopes(changed: DataFrame, prop: str, as_of: str | dt.date) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitykit.functions import codes as K
@@ -57,6 +57,43 @@ def _suffix_alphabet() -> str:
     return "".join(c for c in K.ORG_ALPHABET if c in K.CREDIT_ALPHABET)
 
 
+# how many of the heaviest regions are looked up every day, and how many share a day of the longer rotations
+DAILY_REGIONS, REGIONS_PER_DAY = 20, 30
+
+
+def rotation_group(rank: Column) -> Column:
+    """The rotation group of a seed: the heavier its region, the more often it is due.
+
+    After the daily ones, ``REGIONS_PER_DAY`` ranks each go to the days of the 7-day and then
+    of the 14-day rotation; all further ones take turns in the 60-day rotation.
+    """
+    expr, first = F.when(rank <= DAILY_REGIONS, F.lit("A1")), DAILY_REGIONS
+    for family, days in list(ROTATION_PERIODS.items())[:-1]:
+        slot = F.floor((rank - first - 1) / REGIONS_PER_DAY) + 1
+        first += days * REGIONS_PER_DAY
+        expr = expr.when(rank <= first, F.concat(F.lit(family), slot.cast("string")))
+    family, days = list(ROTATION_PERIODS.items())[-1]
+    return expr.otherwise(F.concat(F.lit(family), (F.pmod(rank - first - 1, F.lit(days)) + 1).cast("string")))
+
+
+def seeds_of_companies(companies: DataFrame) -> DataFrame:
+    """One seed per region of ``companies (code, founded)``, in the form of the seed table.
+
+    ``weight`` counts the region's distinct codes, and ``prefix`` comes from the code of its most
+    recently founded company, since new codes are close to the latest ones.  Only company codes (``91``)
+    count.  A region is six digits, so the ranking sorts a million rows at most.
+    """
+    known = companies.where(F.col("code").startswith("91"))
+    regions = known.groupBy(F.substring("code", 3, 6).alias("region")).agg(
+        F.countDistinct("code").alias("weight"),
+        F.max(F.struct("founded", F.substring("code", 9, MAX_PREFIX).alias("prefix"))).alias("latest"),
+    )
+    rank = F.row_number().over(Window.orderBy(F.desc("weight"), "region"))
+    return regions.select("region", F.col("latest.prefix").alias("prefix"), "weight", rank.alias("rank")).withColumn(
+        "grp", rotation_group(F.col("rank"))
+    )
+
+
 def _lit_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
 

@@ -106,9 +106,12 @@ def shop_documents(entities: DataFrame) -> DataFrame:
 
 
 def matched_rows(shop_lines: DataFrame, store: DataFrame) -> DataFrame:
-    """Shop rows paired with every stored document of their company (exact key match)."""
-    companies = store.select(F.col("key").alias("kgid"), F.col("doc").alias("company_doc"))
-    return shop_lines.join(companies, "kgid", "inner").select("kgid", "doc", "company_doc").distinct()
+    """Distinct shop rows paired with every stored document of their company (exact key match).
+
+    Repeats go on both sides before the join, so that no pair has to be moved after it.
+    """
+    companies = store.select(F.col("key").alias("kgid"), F.col("doc").alias("company_doc")).distinct()
+    return shop_lines.select("kgid", "doc").distinct().join(companies, "kgid").select("kgid", "doc", "company_doc")
 
 
 def orphan_rows(shop_lines: DataFrame, store: DataFrame) -> DataFrame:

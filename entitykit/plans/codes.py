@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entitykit.functions import codes as K
+from entitykit.functions import values as V
 from entitykit.operators import seeds as S
+from entitykit.operators.documents import parsed, top_text
 from entitykit.plans.cleaning import audit_credit_codes
-from entitykit.session import stage
+from entitykit.session import fresh_dir, stage
 from entitykit.sources.sinks import publish
-from entitykit.sources.tables import read_table
+from entitykit.sources.tables import read_documents, read_table, table_path
 
 DEFAULT_AS_OF = "2024-04-01"
 DEFAULT_RUN_AT = "2024-04-01 06:00:00"
@@ -71,6 +74,27 @@ def run_stored_code_requests(spark: SparkSession, root: str, user: str, sink: di
     return _publish_once(code_request_messages(spark, root, run_at or _now(spark), user), sink)
 
 
+def registered_companies(store: DataFrame) -> DataFrame:
+    """``(code, founded)`` of every stored document with a valid credit code."""
+    docs = parsed(store).select(top_text(F.col("v"), "P00000002").alias("raw"), top_text(F.col("v"), "P00000006").alias("date"))
+    text = V.date_text(F.col("date"))
+    return docs.where((K.audit_code(F.col("raw")) == "valid") & (K.code_kind(F.col("raw")) == "sc")).select(
+        F.upper("raw").alias("code"), F.when(V.date_valid(text), V.date_value(text)).alias("founded")
+    )
+
+
+def run_refresh_seeds(spark: SparkSession, store: DataFrame, out_root: str) -> DataFrame:
+    """Writes the seeds of the store's companies as a new seed table below ``out_root``."""
+    path = table_path(out_root, "code_seeds")
+    S.seeds_of_companies(registered_companies(store)).write.parquet(path)
+    return read_table(spark, out_root, "code_seeds")
+
+
+def refresh_code_seeds(spark: SparkSession, root: str) -> DataFrame:
+    """Seeds that follow where companies are registered now, ready for the daily requests."""
+    return run_refresh_seeds(spark, read_documents(spark, root, "kg_store"), fresh_dir(spark, "code-seeds"))
+
+
 def _now(spark: SparkSession) -> str:
     return spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")).first()[0]
 

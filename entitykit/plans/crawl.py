@@ -9,7 +9,7 @@ from entitykit import rules as R
 from entitykit.functions import values as V
 from entitykit.operators import crawl as C
 from entitykit.operators import periods as P
-from entitykit.session import spread, stage
+from entitykit.session import fresh_dir, spread, stage
 from entitykit.sources.sinks import partition_path, replace_partition, write_keyed_lines
 from entitykit.sources.tables import read_partitions, read_table
 
@@ -170,6 +170,24 @@ def crawled_member_periods(spark: SparkSession, root: str) -> DataFrame:
     return P.member_periods(stage(clean_crawl_records(spark, root), "crawl-clean"))
 
 
+def run_build_firms(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Writes one store document for each crawled law firm as ``key<TAB>json`` lines.
+
+    Returns the dated values of the firms' text properties.
+    """
+    from entitykit.plans.entities import cleaning_rules
+
+    firms = _admitted(spark, root).where(F.col("model") == C.LAWYER_MODEL)
+    docs = stage(clean_records(firms, _aliases(spark, root), cleaning_rules(spark, root)), "firm-crawls")
+    write_keyed_lines(P.firm_documents(docs).select(F.concat_ws("\t", "key", "doc").alias("line")), out)
+    return P.value_periods(docs)
+
+
+def build_crawled_firms(spark: SparkSession, root: str) -> DataFrame:
+    """Law firms from successive crawls: every property's values with the time they held."""
+    return run_build_firms(spark, root, fresh_dir(spark, "crawled-firms"))
+
+
 def run_clean_crawl(spark: SparkSession, root: str, out_root: str, ds: str) -> None:
     """Writes one landing day of cleaned crawl records as ``key<TAB>json`` lines."""
     from entitykit.plans.entities import cleaning_rules

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
@@ -50,15 +50,29 @@ def write_keyed_lines(
     _writer(df.select(line_col, *partition_by), partition_by, files).text(path)
 
 
+def message_id(value: Column) -> Column:
+    """The id of a message: equal messages, such as those of a repeated attempt, have the same."""
+    return F.sha2(value, 256)
+
+
 def publish(df: DataFrame, sink: dict) -> None:
-    """Sends rows with a ``value`` column to the request sink.
+    """Sends rows with a ``value`` column to the request sink, each with its ``message_id``.
 
     ``sink`` is ``{"format": "kafka", "options": {...}}`` for a Kafka topic (the Kafka
-    connector must be on the classpath) or ``{"format": "json", "path": ...}`` for files.
+    connector must be on the classpath) or ``{"format": "json", "path": ...}`` for files.  An
+    attempt that stopped halfway may be repeated: consumers drop the repeats by the id, which
+    Kafka messages have as a header, as ``read_published`` does for files.
     """
     fmt = sink.get("format", "json")
+    df = df.withColumn("message_id", message_id(F.col("value")))
     if fmt == "kafka":
-        out = df.select(F.col("query").alias("key"), F.col("value"))
+        header = F.struct(F.lit("message_id").alias("key"), F.col("message_id").cast("binary").alias("value"))
+        out = df.select(F.col("query").alias("key"), "value", F.array(header).alias("headers"))
         out.write.format("kafka").options(**sink.get("options", {})).save()
     else:
         df.write.mode(sink.get("mode", "overwrite")).format(fmt).options(**sink.get("options", {})).save(sink["path"])
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that were published to files, each once however many attempts sent it."""
+    return spark.read.json(path).dropDuplicates(["message_id"])

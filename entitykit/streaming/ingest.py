@@ -27,7 +27,9 @@ LATE_DAYS = "3 days"
 def stream_lawyers(stream: DataFrame, aliases: dict[str, str], late: str = LATE_DAYS) -> DataFrame:
     """Lawyer entities of a stream of crawl lines, distinct within each landing day."""
     people = C.lawyers(C.admit(stream), aliases).withColumn("landed", F.to_timestamp("ds", "yyyy-MM-dd"))
-    return people.withWatermark("landed", late).dropDuplicates([*LAWYER_COLUMNS, "landed"])
+    # the state holds a digest for each entity instead of its seven columns
+    digest = F.unhex(F.md5(F.to_json(F.struct(*LAWYER_COLUMNS))))
+    return people.withColumn("digest", digest).withWatermark("landed", late).dropDuplicates(["digest", "landed"]).drop("digest")
 
 
 def start_ingest_stream(

@@ -35,3 +35,12 @@ def test_stored_codes_are_requested_once(spark, odd, tmp_path):
     main(["stored-requests", "--root", odd, "--user", "u", "--out", str(tmp_path / "requests")])
     sent = [r.query for r in spark.read.json(str(tmp_path / "requests")).collect()]
     assert sorted(sent) == sorted(r.query for r in code_request_messages(spark, odd).collect())
+
+
+def test_jobs_over_versions(spark, odd, tmp_path):
+    out = {job: str(tmp_path / job) for job in ("repair-store", "log-changes", "build-firms", "refresh-seeds")}
+    for job, path in out.items():
+        main([job, "--root", odd, "--out", path, *(["--held-out", f"{path}-held"] if job == "repair-store" else [])])
+    assert spark.read.text(out["repair-store"]).count() > 0 and spark.read.text(out["build-firms"]).count() > 0
+    assert spark.read.parquet(out["log-changes"]).count() > 0
+    assert read_table(spark, out["refresh-seeds"], "code_seeds").count() > 0

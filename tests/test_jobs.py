@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from entitykit.operators import documents as D
 from entitykit.plans import admission, codes, linking
-from entitykit.sources.sinks import write_keyed_lines
+from entitykit.sources.sinks import publish, read_published, write_keyed_lines
 from entitykit.sources.tables import read_keyed_lines, read_table
 
 
@@ -68,3 +68,15 @@ def test_cleaning_jobs_write_lines(spark, odd, tmp_path):
     assert written.select("ds").distinct().collect()[0].ds == day
     key, doc = written.first().value.split("\t", 1)
     assert isinstance(json.loads(doc), dict)
+
+
+def test_publishing_again_after_a_stop_repeats_no_message(spark, sf001, tmp_path):
+    messages = codes.daily_code_requests(spark, sf001).limit(500)
+    messages.write.parquet(str(tmp_path / "messages"))
+    messages = spark.read.parquet(str(tmp_path / "messages"))
+    sink = {"format": "json", "path": str(tmp_path / "requests"), "mode": "append"}
+    publish(messages.orderBy("query").limit(200), sink)  # an attempt that stopped halfway
+    publish(messages, sink)
+    assert spark.read.json(sink["path"]).count() == 700
+    sent = read_published(spark, sink["path"])
+    assert sorted(r["value"] for r in sent.collect()) == sorted(r["value"] for r in messages.collect())
