@@ -36,6 +36,14 @@ def parse(text: Column | str) -> Column:
     return F.get(parts, F.when(F.try_variant_get(F.get(parts, 1), "$", "string") == _END, 0))
 
 
+def objects(text: Column | str) -> Column:
+    """To explode: the Variant of a text that is a JSON object, nothing for other texts.
+
+    A filter on a parsed column makes Spark parse every text once more to apply it.
+    """
+    return F.filter(F.array(parse(text)), is_object)
+
+
 def key_path(*keys: str | int) -> str:
     """A Variant path such as ``$["P00000001"]["@history"][0]``."""
     parts = []

@@ -46,7 +46,8 @@ def admit(crawl: DataFrame) -> DataFrame:
     parsed Variant ``v`` for later steps.
     """
     rec = record_text(F.col("line"))
-    staged = crawl.select("*", rec.alias("record")).withColumn("v", J.parse("record"))
+    # exploded from a list of one, so that later filters do not parse the records again
+    staged = crawl.select("*", rec.alias("record")).select("*", F.explode(F.array(J.parse("record"))).alias("v"))
     v = F.col("v")
     header = J.get(v, "crawler_task_info")
     model = J.text(J.get(header, "modelName"))

@@ -15,8 +15,7 @@ from entitykit.functions import json as J
 
 def parsed(df: DataFrame, doc_col: str = "doc", keep: tuple[str, ...] = ("key",)) -> DataFrame:
     """Rows whose document parses as a JSON object, with the parsed Variant as ``v``."""
-    v = J.parse(doc_col)
-    return df.select(*keep, v.alias("v")).where(J.is_object(F.col("v")))
+    return df.select(*keep, F.explode(J.objects(doc_col)).alias("v"))
 
 
 def entity_docs(store: DataFrame) -> DataFrame:

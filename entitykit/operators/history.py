@@ -26,8 +26,7 @@ _NEG_INF, _POS_INF = -(10**9), 10**9
 
 def with_doc_id(store: DataFrame) -> DataFrame:
     """Parsed object documents with a digest identifying the document text."""
-    v = J.parse("doc")
-    return store.select("key", F.sha2(F.col("doc"), 256).alias("_doc_id"), v.alias("v")).where(J.is_object(F.col("v")))
+    return store.select("key", F.sha2(F.col("doc"), 256).alias("_doc_id"), F.explode(J.objects("doc")).alias("v"))
 
 
 def _hist(pv: Column) -> Column:

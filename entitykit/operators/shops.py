@@ -34,16 +34,16 @@ def shop_id(rec: Column) -> Column:
 
 def shop_rows(shop_lines: DataFrame) -> DataFrame:
     """Shop rows whose first record has an id: ``kgid, doc, rec, shop_id``."""
-    v = J.parse("doc")
-    staged = shop_lines.select("kgid", "doc", first_record(v).alias("rec"))
+    parsed = shop_lines.select("kgid", "doc", F.explode(J.objects("doc")).alias("v"))
+    staged = parsed.select("kgid", "doc", first_record(F.col("v")).alias("rec"))
     return staged.select("kgid", "doc", "rec", shop_id(F.col("rec")).alias("shop_id")).where(F.col("shop_id").isNotNull())
 
 
 def company_names(store: DataFrame) -> DataFrame:
     """Distinct ``(key, name)`` of stored companies with a string current name."""
-    v = J.parse("doc")
     return (
-        store.select("key", J.text(J.get(v, "P00000001", "@value")).alias("name"))
+        store.select("key", F.explode(J.objects("doc")).alias("v"))
+        .select("key", J.text(J.get(F.col("v"), "P00000001", "@value")).alias("name"))
         .where(F.col("name").isNotNull())
         .distinct()
     )
