@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, with an inverted multi-index.
 
 Vectors are cut in two halves, and each half has a codebook of its own.  A cell of the index
-is a pair of centroids, one per half.  A query visits the cells in the order of their summed
-distance, taken from a heap, until it has seen enough entries; those are scored exactly on
-the original vectors.  Equal vectors are indexed and searched once, so a vector that a third
+is a pair of centroids, one per half.  A query visits the cells from the largest summed inner
+product down, taken from a heap, until it has seen enough entries; those are scored exactly on
+the original vectors.  What counts is how large products in a cell can get, so the spread of its
+vectors is added to those of its centroids: a few long vectors may be the nearest of all.  Equal vectors are indexed and searched once, so a vector that a third
 of all rows share costs no more than any other.
 """
 
@@ -21,10 +22,9 @@ from pyspark.sql import functions as F
 from entitykit.session import stage
 
 SAMPLE_ROWS = 10_000  # the codebooks are fitted on at most so many distinct vectors
-ENTRIES_PER_CELL = 32
-MOST_CENTROIDS = 256
-SEEN_SHARE = 0.5
-LEAST_SEEN = 8_000  # the nearest are a larger part of a small table, so a share alone finds fewer of them
+MOST_CENTROIDS = 256  # of each half; smaller tables have about as many cells as vectors
+SPREADS = 2  # how many standard deviations above its centroid a cell is judged
+SEEN_SHARE = 0.6
 BLOCK_ROWS = 20_000
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -53,6 +53,18 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return ((centroids**2).sum(axis=1) - 2 * vectors @ centroids.T).argmin(axis=1)
 
 
+def spreads(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Per centroid the standard deviation of its vectors from it, along any one direction."""
+    own = nearest(vectors, centroids)
+    squares = ((vectors - centroids[own]) ** 2).mean(axis=1)
+    return np.sqrt(np.bincount(own, squares, len(centroids)) / np.maximum(np.bincount(own, minlength=len(centroids)), 1))
+
+
+def reach(vector: np.ndarray, centroids: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """The large inner products that half a query may have near each centroid."""
+    return centroids @ vector + SPREADS * np.linalg.norm(vector) * spread
+
+
 def visited_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: float) -> list[tuple[int, int]]:
     """Cells by ascending ``first[i] + second[j]`` until they hold ``wanted`` entries."""
     a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
@@ -75,7 +87,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: flo
 
     ``vectors (vec_id, embedding)`` are both the entries and, where ``is_query`` holds, the
     queries; a query is no candidate of its own.  ``share`` of all distinct vectors is seen
-    by each query, but at least ``LEAST_SEEN``: lower it where the vectors form clear groups.  Ties go to the smaller id.
+    by each query: lower it where the vectors form clear groups.  Ties go to the smaller id.
     Vectors of each length are searched by themselves.  Those that are not ``usable`` or
     without an id take no part.
     """
@@ -102,65 +114,73 @@ def _search_length(rows: DataFrame, length: int, is_query: Column, k: int, share
     total = entries.count()
     half = max(1, length // 2)
     sample = np.array(entries.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_ROWS).toPandas()["embedding"].tolist(), dtype=np.float64)
-    size = int(min(MOST_CENTROIDS, max(1, (total / ENTRIES_PER_CELL) ** 0.5)))
-    books = [fit_codebook(sample[:, :half], size), fit_codebook(sample[:, half:], size)]
+    size = int(min(MOST_CENTROIDS, max(1, total**0.5)))
+    halves = (slice(None, half), slice(half, None))
+    books = [fit_codebook(sample[:, h], size) for h in halves]
+    around = [spreads(sample[:, h], book) for h, book in zip(halves, books)]
 
     def assign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             x = np.array(part["embedding"].tolist(), dtype=np.float64).reshape(len(part), -1)
-            part["first"], part["second"] = nearest(x[:, :half], books[0]), nearest(x[:, half:], books[1])
+            first, second = (nearest(x[:, h], book) for h, book in zip(halves, books))
+            part["cell"] = first * size + second
             yield part
 
-    placed = stage(entries.mapInPandas(assign, "embedding array<double>, ids array<bigint>, key bigint, first int, second int"), "vector-cells")
-    counts = np.zeros((size, size), dtype=np.int64)
-    for r in placed.groupBy("first", "second").count().collect():  # at most MOST_CENTROIDS squared rows
-        counts[r["first"], r["second"]] = r["count"]
+    placed = stage(entries.mapInPandas(assign, "embedding array<double>, ids array<bigint>, key bigint, cell int"), "vector-cells")
+    counts = np.zeros(size * size, dtype=np.int64)
+    for r in placed.groupBy("cell").count().collect():  # at most MOST_CENTROIDS squared rows
+        counts[r["cell"]] = r["count"]
+    # entries stand in the order of their cells and are cut into blocks; a large cell lies in several
+    ends = np.cumsum(counts)
+    starts = ends - counts
+
+    def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            cell = part["cell"].to_numpy()
+            within = (part["key"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) / (1 << 24)
+            part["entry_block"] = ((starts[cell] + within * counts[cell]) // BLOCK_ROWS).astype(np.int32)
+            yield part
 
     asked = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
     asked = asked.join(placed.select("embedding", "key"), "embedding").select("query_id", "key")
     searched = placed.join(asked.select("key").distinct(), "key", "left_semi").select("key", "embedding")
     query_blocks = -(-searched.count() // BLOCK_ROWS) or 1
-    entry_blocks = np.maximum(1, -(-counts.sum(axis=1) // BLOCK_ROWS))
 
     def visit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             found = []
             for key, vector in zip(part["key"], part["embedding"]):
                 x = np.asarray(vector, dtype=np.float64)
-                gaps = [((book - y) ** 2).sum(axis=1) for book, y in zip(books, (x[:half], x[half:]))]
-                cells: dict[int, list[int]] = {}
-                for i, j in visited_cells(*gaps, counts, max(share * total, LEAST_SEEN)):
-                    cells.setdefault(i, []).append(j)
-                found += [
-                    (key, vector, i, js, block, key % query_blocks) for i, js in cells.items() for block in range(entry_blocks[i])
-                ]
-            yield pd.DataFrame(found, columns=["key", "embedding", "first", "seconds", "entry_block", "query_block"])
-
-    visits = searched.mapInPandas(
-        visit, "key bigint, embedding array<double>, first int, seconds array<int>, entry_block int, query_block int"
-    )
-    blocks = F.element_at(F.array(*(F.lit(int(b)) for b in entry_blocks)), F.col("first") + 1)
-    held = placed.withColumn("entry_block", F.pmod(F.xxhash64("key"), blocks).cast("int")).withColumn(
-        "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
-    ).select("key", "embedding", "first", "second", "entry_block", "query_block")
+                far = [-reach(x[h], book, spread) for h, book, spread in zip(halves, books, around)]
+                seen = np.array([i * size + j for i, j in visited_cells(*far, counts.reshape(size, size), share * total)])
+                cells = np.zeros(size * size, dtype=bool)
+                cells[seen] = True
+                blocks = {b for a, z in set(zip(starts[seen] // BLOCK_ROWS, (ends[seen] - 1) // BLOCK_ROWS)) for b in range(a, z + 1)}
+                found += [(key, vector, np.packbits(cells).tobytes(), block, key % query_blocks) for block in blocks]
+            yield pd.DataFrame(found, columns=["key", "embedding", "cells", "entry_block", "query_block"])
+
+    visits = searched.mapInPandas(visit, "key bigint, embedding array<double>, cells binary, entry_block int, query_block int")
+    held = placed.select("key", "embedding", "cell").mapInPandas(
+        deal, "key bigint, embedding array<double>, cell int, entry_block int"
+    ).withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
 
     def rerank(queries: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        """The best entries of one row of cells for each query that visits it."""
+        """The best entries of one block for each query that visits cells in it."""
         if queries.empty or own.empty:
             return pd.DataFrame({"key": [], "best": []})
         own = own.sort_values("key", ignore_index=True)
         x = np.array(own["embedding"].tolist(), dtype=np.float64)
-        keys, second, best = own["key"].to_numpy(), own["second"].to_numpy(), []
-        for vector, seconds in zip(queries["embedding"], queries["seconds"]):
-            seen = np.flatnonzero(np.isin(second, seconds))
+        keys, cell, best = own["key"].to_numpy(), own["cell"].to_numpy(), []
+        for vector, cells in zip(queries["embedding"], queries["cells"]):
+            seen = np.flatnonzero(np.unpackbits(np.frombuffer(cells, dtype=np.uint8))[cell])
             scores = x[seen] @ np.asarray(vector)
             top = np.lexsort((keys[seen], -scores))[: k + 1]
             best.append([{"score": float(scores[t]), "entry": int(keys[seen[t]])} for t in top])
         return pd.DataFrame({"key": queries["key"], "best": best})
 
-    by = ["first", "entry_block", "query_block"]
+    by = ["entry_block", "query_block"]
     parts = visits.groupBy(*by).cogroup(held.groupBy(*by)).applyInPandas(rerank, "key bigint, best array<struct<score:double,entry:bigint>>")
-    # a query has at most one part per row of cells and block, each of k + 1 entries
+    # a query has at most one part per block, each of k + 1 entries
     nearest_first = F.array_sort(F.transform(
         F.flatten(F.collect_list("best")), lambda b: F.struct((-b["score"]).alias("far"), b["entry"].alias("entry"))
     ))

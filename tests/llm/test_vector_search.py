@@ -1,6 +1,8 @@
 """Searches find most of the true neighbours, with exact scores and order."""
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from entitykit.llm import vector_search as V
@@ -16,7 +18,7 @@ def brute(rows, k):
 
 
 def test_recall_ties_and_unusable_vectors(spark, monkeypatch):
-    monkeypatch.setattr(V, "LEAST_SEEN", 0)  # so that the index leaves out something here
+    monkeypatch.setattr(V, "BLOCK_ROWS", 150)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(8, 12))
     rows = [(i, (centres[i % 8] + rng.normal(size=12) * 0.4).tolist()) for i in range(1200)]
@@ -46,3 +48,15 @@ def test_each_length_is_searched_by_itself(spark):
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     got = V.search(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.vec_id, r.score) for r in got] == [(0, 2, 4.0), (0, 1, 2.0), (20, 21, 4.0)]
+
+
+@pytest.mark.parametrize("n", [2000, 16000])
+@pytest.mark.parametrize("varied", [False, True])
+def test_recall_on_noise_of_equal_and_varied_length(spark, n, varied):
+    rng = np.random.default_rng(n)
+    x = rng.normal(size=(n, 32))
+    x *= (rng.lognormal(0, 0.5, size=n) if varied else 1 / np.linalg.norm(x, axis=1))[:, None]
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(n), "embedding": x.tolist()}))
+    found = V.search(table, F.col("vec_id") % 400 == 0).toPandas()
+    hits = [len({*own["vec_id"]} & {*np.argsort(-np.r_[x[:q] @ x[q], -np.inf, x[q + 1 :] @ x[q]])[:20]}) / 20 for q, own in found.groupby("query_id")]
+    assert len(hits) == n // 400 and np.mean(hits) >= 0.9
