@@ -257,6 +257,10 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     Overlapping spans become one, named after the first.  Other columns, and texts without
     personal data, stay as they are; null texts stay null.
     """
+    # other columns get plain names meanwhile, so that none of theirs can clash with the spans
+    names_kept = docs.columns
+    docs = docs.toDF(*("text" if c == text else f"kept{i}" for i, c in enumerate(names_kept)))
+    text = "text"
     found = find(docs, text).withColumn(
         "_spans", F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     )
@@ -271,7 +275,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     finish = lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(F.col(text), acc["at"] + 1, F.char_length(F.col(text))))
     clean = F.when(F.size("_spans") > 0, F.aggregate("_spans", start, add, finish)).otherwise(F.col(text))
-    return found.withColumn(text, clean).drop("_sure", "_spans")
+    return found.withColumn(text, clean).select(docs.columns).toDF(*names_kept)
 
 
 def _listed(spans: str) -> Column:
