@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from entitykit.session import stage
 
 SAMPLE_ROWS = 10_000  # the codebooks are fitted on at most so many distinct vectors
-MOST_CENTROIDS = 256  # of each half; smaller tables have about as many cells as vectors
+ENTRIES_PER_CELL = 4
+MOST_CENTROIDS = 256  # of each half
 SPREADS = 2  # how many standard deviations above its centroid a cell is judged
 SEEN_SHARE = 0.6
 BLOCK_ROWS = 20_000
@@ -65,21 +66,28 @@ def reach(vector: np.ndarray, centroids: np.ndarray, spread: np.ndarray) -> np.n
     return centroids @ vector + SPREADS * np.linalg.norm(vector) * spread
 
 
-def visited_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: float) -> list[tuple[int, int]]:
-    """Cells by ascending ``first[i] + second[j]`` until they hold ``wanted`` entries."""
+def visited_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: float) -> np.ndarray:
+    """Occupied cells by ascending ``first[i] + second[j]`` until they hold ``wanted`` entries.
+
+    A cell is given as its place in the flattened ``counts``.  Each step takes a sixteenth of a
+    row of cells, in the order of its first one.
+    """
     a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-    heap = [(first[a[0]] + second[b[0]], 0, 0)]
-    cells, seen = [], 0
+    width = 1 + len(b) // 16
+    low, high = first[a].tolist(), second[b[::width]].tolist()
+    heap = [(low[0] + high[0], 0, 0)]
+    taken, seen = [], 0
     while heap and seen < wanted:
         _, i, j = heapq.heappop(heap)
-        if counts[a[i], b[j]]:
-            cells.append((int(a[i]), int(b[j])))
-            seen += counts[a[i], b[j]]
-        if j + 1 < len(b):
-            heapq.heappush(heap, (first[a[i]] + second[b[j + 1]], i, j + 1))
+        cells = a[i] * len(b) + b[j * width : (j + 1) * width]
+        taken.append(cells)
+        seen += int(counts.take(cells).sum())
+        if j + 1 < len(high):
+            heapq.heappush(heap, (low[i] + high[j + 1], i, j + 1))
         if j == 0 and i + 1 < len(a):
-            heapq.heappush(heap, (first[a[i + 1]] + second[b[0]], i + 1, 0))
-    return cells
+            heapq.heappush(heap, (low[i + 1] + high[0], i + 1, 0))
+    cells = np.concatenate(taken)
+    return cells[counts.take(cells) > 0]
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: float = SEEN_SHARE) -> DataFrame:
@@ -114,7 +122,7 @@ def _search_length(rows: DataFrame, length: int, is_query: Column, k: int, share
     total = entries.count()
     half = max(1, length // 2)
     sample = np.array(entries.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_ROWS).toPandas()["embedding"].tolist(), dtype=np.float64)
-    size = int(min(MOST_CENTROIDS, max(1, total**0.5)))
+    size = int(min(MOST_CENTROIDS, max(1, (total / ENTRIES_PER_CELL) ** 0.5)))
     halves = (slice(None, half), slice(half, None))
     books = [fit_codebook(sample[:, h], size) for h in halves]
     around = [spreads(sample[:, h], book) for h, book in zip(halves, books)]
@@ -152,10 +160,11 @@ def _search_length(rows: DataFrame, length: int, is_query: Column, k: int, share
             for key, vector in zip(part["key"], part["embedding"]):
                 x = np.asarray(vector, dtype=np.float64)
                 far = [-reach(x[h], book, spread) for h, book, spread in zip(halves, books, around)]
-                seen = np.array([i * size + j for i, j in visited_cells(*far, counts.reshape(size, size), share * total)])
+                seen = visited_cells(*far, counts, share * total)
                 cells = np.zeros(size * size, dtype=bool)
                 cells[seen] = True
-                blocks = {b for a, z in set(zip(starts[seen] // BLOCK_ROWS, (ends[seen] - 1) // BLOCK_ROWS)) for b in range(a, z + 1)}
+                spans = np.unique(np.stack([starts[seen] // BLOCK_ROWS, (ends[seen] - 1) // BLOCK_ROWS], axis=1), axis=0)
+                blocks = {b for a, z in spans.tolist() for b in range(a, z + 1)}
                 found += [(key, vector, np.packbits(cells).tobytes(), block, key % query_blocks) for block in blocks]
             yield pd.DataFrame(found, columns=["key", "embedding", "cells", "entry_block", "query_block"])
 
