@@ -9,9 +9,7 @@ storage that it knows.
 
 from __future__ import annotations
 
-import base64
 import gzip
-import hashlib
 import io
 import json
 import struct
@@ -27,7 +25,7 @@ from pyspark.sql import functions as F
 from entitykit.session import fresh_dir, stage
 
 PACKAGE_BYTES = 32 << 20
-ROWS_AT_ONCE = 256
+BYTES_AT_ONCE = 16 << 20
 LEVEL = 3
 REVISIT_LEAST_BYTES = 0
 
@@ -36,8 +34,14 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, url string, payload binary"
 
 
-def payload_digest(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+
+
+def payload_digest(payload: Column) -> Column:
+    """SHA-1 in base 32: every five hexadecimal digits become four characters."""
+    digits = F.sha1(payload)
+    fours = [F.lpad(F.conv(F.substring(digits, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
+    return F.translate(F.concat(*fours), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -72,8 +76,16 @@ def parse_record(data: bytes) -> dict:
     }
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark would use for it, for readers outside of Spark."""
+    jvm = spark.sparkContext._jvm
+    there = jvm.org.apache.hadoop.fs.Path(path)
+    found = there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(there).toString()
+    return found if "://" in found else found.replace(":/", ":///", 1)
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
 def write_packages(pages: DataFrame, folder: str) -> DataFrame:
@@ -83,6 +95,8 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     attempt and counts only once the attempt has reported it, so a lost or repeated task
     leaves no half or double package in the result.
     """
+    folder = qualified(pages.sparkSession, folder)
+
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
         store.create_dir(root, recursive=True)
@@ -161,11 +175,16 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     begin, length = members[index]
                     file.seek(begin)
                     entries = [json.loads(line) for line in file.read(length).splitlines()]
-                    for at in range(0, len(entries), ROWS_AT_ONCE):
-                        found = []
-                        for entry in entries[at : at + ROWS_AT_ONCE]:
-                            file.seek(members[f"archive/{entry['filename']}"][0] + entry["offset"])
-                            found.append(parse_record(gzip.decompress(file.read(entry["length"]))))
+                    found, held = [], 0
+                    for entry in entries:
+                        file.seek(members[f"archive/{entry['filename']}"][0] + entry["offset"])
+                        record = gzip.decompress(file.read(entry["length"]))
+                        found.append(parse_record(record))
+                        held += len(record) + 100
+                        if held >= BYTES_AT_ONCE:
+                            yield pa.RecordBatch.from_pylist(found, schema=SCHEMA)
+                            found, held = [], 0
+                    if found:
                         yield pa.RecordBatch.from_pylist(found, schema=SCHEMA)
 
     return packages.select("path").mapInArrow(run, RECORD)
@@ -184,9 +203,8 @@ def with_revisits(pages: DataFrame, least_bytes: int = REVISIT_LEAST_BYTES) -> D
     original, and ``refers_to`` of the others names it.  A null html is an empty payload.
     Rows without an id, and rows that repeat the original's id, refer to nothing.
     """
-    digest = F.udf(lambda payload: payload_digest(bytes(payload)), "string", useArrow=True)
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn(
-        "digest", digest("payload")
+        "digest", payload_digest(F.col("payload"))
     )
     return _refer(rows, least_bytes)
 

@@ -67,3 +67,15 @@ def test_zip64_end_record(monkeypatch):
     assert b"PK\x06\x06" in data
     found = W.stored_members(pa.BufferReader(data))
     assert [data[a : a + n] for a, n in found.values()] == [str(i).encode() * 50 for i in range(4)]
+
+
+def test_pages_larger_than_a_batch_and_no_python_for_digests(spark):
+    sizes = [18 << 20, 5, 18 << 20, 3]
+    pages = spark.range(len(sizes)).selectExpr(
+        "id as page_id", "'http://p' as url", f"concat(cast(id as string), repeat('y', element_at(array({', '.join(map(str, sizes))}), cast(id as int) + 1))) as html"
+    ).coalesce(1)
+    rows = W.with_revisits(pages)
+    assert "Python" not in rows._jdf.queryExecution().toString()
+    written = W.write_packages(rows, fresh_dir(spark, "t"))
+    found = W.read_packages(spark.createDataFrame(written.collect())).select("page_id", "payload_bytes").collect()
+    assert sorted(tuple(r) for r in found) == [(i, n + 1) for i, n in enumerate(sizes)]
