@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entitykit.functions.json import let
 from entitykit.session import fresh_dir, stage
 
 PACKAGE_BYTES = 32 << 20
@@ -39,9 +40,11 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def payload_digest(payload: Column) -> Column:
     """SHA-1 in base 32: every five hexadecimal digits become four characters."""
-    digits = F.sha1(payload)
-    fours = [F.lpad(F.conv(F.substring(digits, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
-    return F.translate(F.concat(*fours), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
+    def spell(digits: Column) -> Column:
+        fours = [F.lpad(F.conv(F.substring(digits, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
+        return F.translate(F.concat(*fours), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
+
+    return let(F.sha1(payload), spell)
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
