@@ -2,7 +2,7 @@
 
 Vectors are cut in two halves, and each half has a codebook of its own.  A cell of the index
 is a pair of centroids, one per half.  A query visits the cells from the largest summed inner
-product down, taken from a heap, until it has seen enough entries; those are scored exactly on
+product down until it has seen enough entries; those are scored exactly on
 the original vectors.  What counts is how large products in a cell can get, so the spread of its
 vectors is added to those of its centroids: a few long vectors may be the nearest of all.  Equal vectors are indexed and searched once, so a vector that a third
 of all rows share costs no more than any other.
@@ -10,12 +10,13 @@ of all rows share costs no more than any other.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ ENTRIES_PER_CELL = 4
 MOST_CENTROIDS = 256  # of each half
 SPREADS = 2  # how many standard deviations above its centroid a cell is judged
 SEEN_SHARE = 0.6
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 50_000
+BLOCK_VALUES = 6_400_000  # blocks of long vectors hold fewer rows
+QUERY_GROUP = 64  # queries that are scored together
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
@@ -66,28 +69,43 @@ def reach(vector: np.ndarray, centroids: np.ndarray, spread: np.ndarray) -> np.n
     return centroids @ vector + SPREADS * np.linalg.norm(vector) * spread
 
 
-def visited_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: float) -> np.ndarray:
-    """Occupied cells by ascending ``first[i] + second[j]`` until they hold ``wanted`` entries.
+def visited_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which cells to visit, by ascending ``first[i] + second[j]``, until they hold ``wanted`` entries.
 
-    A cell is given as its place in the flattened ``counts``.  Each step takes a sixteenth of a
-    row of cells, in the order of its first one.
+    Each step takes a sixteenth of a row of cells, in the order of its first one.  Returned are
+    how many steps each row ``i`` is visited and in which step of a row each ``j`` comes: cell
+    ``(i, j)`` is visited if ``steps[j] < depths[i]``.
     """
-    a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-    width = 1 + len(b) // 16
-    low, high = first[a].tolist(), second[b[::width]].tolist()
-    heap = [(low[0] + high[0], 0, 0)]
-    taken, seen = [], 0
-    while heap and seen < wanted:
-        _, i, j = heapq.heappop(heap)
-        cells = a[i] * len(b) + b[j * width : (j + 1) * width]
-        taken.append(cells)
-        seen += int(counts.take(cells).sum())
-        if j + 1 < len(high):
-            heapq.heappush(heap, (low[i] + high[j + 1], i, j + 1))
-        if j == 0 and i + 1 < len(a):
-            heapq.heappush(heap, (low[i + 1] + high[0], i + 1, 0))
-    cells = np.concatenate(taken)
-    return cells[counts.take(cells) > 0]
+    order = np.argsort(second, kind="stable")
+    width = 1 + len(order) // 16
+    heads = np.arange(0, len(order), width)
+    held = np.add.reduceat(counts.reshape(len(first), -1)[:, order], heads, axis=1)
+    visits = np.argsort((first[:, None] + second[order[heads]]).ravel(), kind="stable")
+    taken = visits[: np.searchsorted(np.cumsum(held.ravel()[visits]), wanted) + 1]
+    steps = np.empty(len(order), dtype=np.uint8)
+    steps[order] = np.arange(len(order)) // width
+    return np.bincount(taken // len(heads), minlength=len(first)).astype(np.uint8), steps
+
+
+def best_of_block(vectors: np.ndarray, keys: np.ndarray, cells: np.ndarray, queries: np.ndarray, visits: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(scores, keys)`` of the ``k`` nearest visited entries of a block, for each query.
+
+    Entries stand in ascending order of ``keys``.  The k-th largest of the best scores of groups
+    of entries bounds the k-th best score, so few entries are sorted.
+    """
+    size = visits.shape[1] // 2
+    first, second = cells // size, cells % size
+    groups = np.arange(0, len(vectors), max(1, min(64, len(vectors) // (4 * k))))
+    for low in range(0, len(queries), QUERY_GROUP):
+        scores = queries[low : low + QUERY_GROUP] @ vectors.T
+        for query, visit, own in zip(queries[low:], visits[low:], scores):
+            own[visit[size:][second] >= visit[:size][first]] = -np.inf
+            most = np.maximum.reduceat(own, groups)
+            least = np.partition(most, -k)[-k] if len(most) >= k else -np.inf
+            near = np.flatnonzero((own >= least - 1e-9 * abs(least)) & (own > -np.inf)) if np.isfinite(least) else np.flatnonzero(own > -np.inf)
+            exact = (vectors[near] * query).sum(axis=1)
+            top = np.lexsort((keys[near], -exact))[:k]
+            yield exact[top], keys[near[top]]
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: float = SEEN_SHARE) -> DataFrame:
@@ -99,8 +117,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: flo
     Vectors of each length are searched by themselves.  Those that are not ``usable`` or
     without an id take no part.
     """
+    # vectors of floats stay so until they are multiplied, which halves what is moved
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     rows = vectors.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")
+        F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("embedding")
     ).where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     lengths = sorted(r[0] for r in rows.select(F.size("embedding")).distinct().collect())
     if not lengths:
@@ -113,10 +133,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: flo
 def _search_length(rows: DataFrame, length: int, is_query: Column, k: int, share: float) -> DataFrame:
     """``search`` among usable vectors of one length."""
     # of equal vectors only the k + 1 smallest ids can be among the nearest
-    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    kind = rows.schema["embedding"].dataType.simpleString()
     entries = stage(
-        rows.distinct().withColumn("n", place).where(F.col("n") <= k + 1)
-        .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("key", F.col("ids")[0]),
+        rows.withColumn("n", place).where(F.col("n") <= k + 1)
+        .groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")).withColumn("key", F.col("ids")[0]),
         "vector-entries",
     )
     total = entries.count()
@@ -134,65 +155,60 @@ def _search_length(rows: DataFrame, length: int, is_query: Column, k: int, share
             part["cell"] = first * size + second
             yield part
 
-    placed = stage(entries.mapInPandas(assign, "embedding array<double>, ids array<bigint>, key bigint, cell int"), "vector-cells")
+    placed = stage(entries.mapInPandas(assign, f"embedding {kind}, ids array<bigint>, key bigint, cell int"), "vector-cells")
     counts = np.zeros(size * size, dtype=np.int64)
     for r in placed.groupBy("cell").count().collect():  # at most MOST_CENTROIDS squared rows
         counts[r["cell"]] = r["count"]
-    # entries stand in the order of their cells and are cut into blocks; a large cell lies in several
-    ends = np.cumsum(counts)
-    starts = ends - counts
-
-    def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            cell = part["cell"].to_numpy()
-            within = (part["key"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) / (1 << 24)
-            part["entry_block"] = ((starts[cell] + within * counts[cell]) // BLOCK_ROWS).astype(np.int32)
-            yield part
+    block_rows = max(1, min(BLOCK_ROWS, BLOCK_VALUES // length))
+    entry_blocks = -(-total // block_rows)
 
     asked = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
     asked = asked.join(placed.select("embedding", "key"), "embedding").select("query_id", "key")
     searched = placed.join(asked.select("key").distinct(), "key", "left_semi").select("key", "embedding")
-    query_blocks = -(-searched.count() // BLOCK_ROWS) or 1
+    query_blocks = -(-searched.count() // block_rows) or 1
 
     def visit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             found = []
-            for key, vector in zip(part["key"], part["embedding"]):
+            for vector in part["embedding"]:
                 x = np.asarray(vector, dtype=np.float64)
                 far = [-reach(x[h], book, spread) for h, book, spread in zip(halves, books, around)]
-                seen = visited_cells(*far, counts, share * total)
-                cells = np.zeros(size * size, dtype=bool)
-                cells[seen] = True
-                spans = np.unique(np.stack([starts[seen] // BLOCK_ROWS, (ends[seen] - 1) // BLOCK_ROWS], axis=1), axis=0)
-                blocks = {b for a, z in spans.tolist() for b in range(a, z + 1)}
-                found += [(key, vector, np.packbits(cells).tobytes(), block, key % query_blocks) for block in blocks]
-            yield pd.DataFrame(found, columns=["key", "embedding", "cells", "entry_block", "query_block"])
-
-    visits = searched.mapInPandas(visit, "key bigint, embedding array<double>, cells binary, entry_block int, query_block int")
-    held = placed.select("key", "embedding", "cell").mapInPandas(
-        deal, "key bigint, embedding array<double>, cell int, entry_block int"
-    ).withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-
-    def rerank(queries: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        """The best entries of one block for each query that visits cells in it."""
-        if queries.empty or own.empty:
-            return pd.DataFrame({"key": [], "best": []})
-        own = own.sort_values("key", ignore_index=True)
-        x = np.array(own["embedding"].tolist(), dtype=np.float64)
-        keys, cell, best = own["key"].to_numpy(), own["cell"].to_numpy(), []
-        for vector, cells in zip(queries["embedding"], queries["cells"]):
-            seen = np.flatnonzero(np.unpackbits(np.frombuffer(cells, dtype=np.uint8))[cell])
-            scores = x[seen] @ np.asarray(vector)
-            top = np.lexsort((keys[seen], -scores))[: k + 1]
-            best.append([{"score": float(scores[t]), "entry": int(keys[seen[t]])} for t in top])
-        return pd.DataFrame({"key": queries["key"], "best": best})
+                found.append(b"".join(v.tobytes() for v in visited_cells(*far, counts, share * total)))
+            part["visits"] = found
+            yield part
+
+    def copies(blocks: int, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
+
+    def block(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")
+
+    # a query goes once to every block of entries, with two bytes for each centroid that tell its cells
+    visits = searched.mapInPandas(visit, f"key bigint, embedding {kind}, visits binary").select(
+        "key", "embedding", "visits", copies(entry_blocks, "entry_block"), block(query_blocks).alias("query_block")
+    )
+    held = placed.select("key", "embedding", "cell", block(entry_blocks).alias("entry_block"), copies(query_blocks, "query_block"))
+
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), length)
+
+    def rerank(queries: pa.Table, own: pa.Table) -> pa.Table:
+        """The best entries of one block for each query."""
+        keys, scores, entries = queries["key"].to_numpy(), [np.empty(0)], [np.empty(0, np.int64)]
+        if len(keys) and len(own):
+            own = own.sort_by("key")
+            seen = np.frombuffer(b"".join(queries["visits"].to_pylist()), np.uint8).reshape(len(keys), -1)
+            for near, found in best_of_block(matrix(own), own["key"].to_numpy(), own["cell"].to_numpy(), matrix(queries), seen, k + 1):
+                scores.append(near)
+                entries.append(found)
+        else:
+            keys = keys[:0]
+        return pa.table({"key": np.repeat(keys, [len(e) for e in entries[1:]]), "score": np.concatenate(scores), "entry": np.concatenate(entries)})
 
     by = ["entry_block", "query_block"]
-    parts = visits.groupBy(*by).cogroup(held.groupBy(*by)).applyInPandas(rerank, "key bigint, best array<struct<score:double,entry:bigint>>")
-    # a query has at most one part per block, each of k + 1 entries
-    nearest_first = F.array_sort(F.transform(
-        F.flatten(F.collect_list("best")), lambda b: F.struct((-b["score"]).alias("far"), b["entry"].alias("entry"))
-    ))
+    parts = visits.groupBy(*by).cogroup(held.groupBy(*by)).applyInArrow(rerank, "key bigint, score double, entry bigint")
+    # a query has at most k + 1 entries per block
+    nearest_first = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "entry")))
     best = parts.groupBy("key").agg(F.slice(nearest_first, 1, k + 1).alias("best")).select("key", F.explode("best").alias("b"))
     members = best.join(placed.select(F.col("key").alias("entry"), "ids"), F.col("b.entry") == F.col("entry")).select(
         "key", "b.far", F.explode("ids").alias("vec_id")

@@ -60,3 +60,15 @@ def test_recall_on_noise_of_equal_and_varied_length(spark, n, varied):
     found = V.search(table, F.col("vec_id") % 400 == 0).toPandas()
     hits = [len({*own["vec_id"]} & {*np.argsort(-np.r_[x[:q] @ x[q], -np.inf, x[q + 1 :] @ x[q]])[:20]}) / 20 for q, own in found.groupby("query_id")]
     assert len(hits) == n // 400 and np.mean(hits) >= 0.9
+
+
+def test_a_visit_takes_the_same_room_in_any_number_of_cells():
+    rng = np.random.default_rng(1)
+    first, second, counts = rng.normal(size=200), rng.normal(size=200), rng.integers(0, 9, size=200 * 200)
+    depths, steps = V.visited_cells(first, second, counts, 0.6 * counts.sum())
+    assert depths.nbytes + steps.nbytes == 400
+    seen = steps[None, :] < depths[:, None]
+    assert 0.6 <= counts.reshape(200, 200)[seen].sum() / counts.sum() < 0.61
+    # what is visited lies nearer than what is not, but for the width of a step
+    far = first[:, None] + second[None, :]
+    assert far[seen].mean() < far[~seen].mean() and seen[far < np.quantile(far, 0.4)].all()
