@@ -5,6 +5,7 @@ lookup request messages.
 from __future__ import annotations
 
 import datetime as dt
+from math import comb
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ REQUEST_SITE = "gsxt"
 REQUEST_TASK = "creditcode_company"
 # the longest suffix a seed prefix is padded with (prefixes of 3 to 6 characters)
 MIN_PREFIX, MAX_PREFIX, BODY_LENGTH = 3, 6, 8
+CODES_PER_TASK = 1_000_000
 
 
 def due_groups(as_of: Column) -> Column:
@@ -102,7 +104,22 @@ def _char_value(ch: Column, alphabet: str) -> Column:
     return F.instr(F.lit(alphabet), ch) - 1
 
 
-def expand_candidates(seeds: DataFrame) -> DataFrame:
+def expansion_tasks(seeds: DataFrame) -> int | None:
+    """How many tasks the codes of some seeds need at ``CODES_PER_TASK`` each; unknown on a stream.
+
+    Seeds are few and small, so Spark would otherwise give them to few tasks, however many codes
+    they expand to.
+    """
+    if seeds.isStreaming:
+        return None
+    sizes = {n: comb(len(_suffix_alphabet()) + BODY_LENGTH - n - 1, BODY_LENGTH - n) for n in range(MIN_PREFIX, MAX_PREFIX + 1)}
+    codes = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.length("prefix"))
+    rows = seeds.select("region", "prefix").where(F.length("prefix").between(MIN_PREFIX, MAX_PREFIX)).distinct()
+    total = rows.agg(F.sum(codes.cast("long"))).first()[0] or 0
+    return max(seeds.sparkSession.sparkContext.defaultParallelism, -(-total // CODES_PER_TASK))
+
+
+def expand_candidates(seeds: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every checksum-valid credit code a ``(region, prefix)`` seed can produce.
 
     A prefix of 3 to 6 characters is padded to an 8-character organisation body with each
@@ -117,8 +134,9 @@ def expand_candidates(seeds: DataFrame) -> DataFrame:
     are not generated, since their codes would drop.  Both weighted sums are carried
     along: the seed's part once per seed, then one term per suffix character.  After the
     first character the rows are spread by hash, so a short prefix with hundreds of
-    thousands of codes is expanded by many tasks.
+    thousands of codes is expanded by many tasks: ``tasks``, or as many as ``expansion_tasks`` finds.
     """
+    tasks = tasks or expansion_tasks(seeds)
     alphabet = _suffix_alphabet()
     last = len(alphabet) - 1
     max_k = BODY_LENGTH - MIN_PREFIX
@@ -166,7 +184,7 @@ def expand_candidates(seeds: DataFrame) -> DataFrame:
             .otherwise(F.col("_credit")).alias("_credit"),
         )
         if level == 1:
-            df = df.repartition("region", "prefix", "_prev")
+            df = df.repartition(*([tasks] if tasks else []), "region", "prefix", "_prev")
     c = F.lit(11) - F.pmod(F.col("_org"), F.lit(11))
     org_check = F.when(c == 11, F.lit("0")).when(c == 10, F.lit("X")).otherwise(c.cast("string"))
     with_org = df.select("region", "prefix", "_suffix", "_credit", org_check.alias("_oc"))
@@ -213,14 +231,21 @@ def _expand_odd_regions(seeds: DataFrame) -> DataFrame:
     )
 
 
-def request_messages(codes: DataFrame, run_at: str | Column, user: str, code_col: str = "code") -> DataFrame:
+def request_messages(
+    codes: DataFrame, run_at: str | Column, user: str, code_col: str = "code", tasks: int | None = None
+) -> DataFrame:
     """One lookup request per distinct code, all stamped with one run timestamp.
 
+    Codes that hardly repeat are best dealt over ``tasks`` before repeats are looked for, since a
+    task would else hold all codes that it makes.
     On a stream, the current time as ``run_at`` stamps each micro-batch.
     """
     stamp = run_at if isinstance(run_at, Column) else F.lit(run_at).cast("timestamp_ntz")
     time_text = F.date_format(stamp, "yyyy-MM-dd HH:mm:ss")
-    msgs = codes.select(F.col(code_col).alias("query")).distinct().select(
+    queries = codes.select(F.col(code_col).alias("query"))
+    if tasks:
+        queries = queries.repartition(tasks, "query")
+    msgs = queries.distinct().select(
         "query",
         F.lit(REQUEST_SITE).alias("site"),
         time_text.alias("time"),

@@ -47,7 +47,9 @@ def code_request_messages(
 
 def daily_candidates(seeds: DataFrame, as_of: str, run_at: str, user: str) -> DataFrame:
     """The day's due seeds expanded to candidates and wrapped as request messages."""
-    return S.request_messages(S.expand_candidates(S.due_rows(seeds, as_of)), run_at, user)
+    due = S.due_rows(seeds, as_of)
+    tasks = S.expansion_tasks(due)
+    return S.request_messages(S.expand_candidates(due, tasks), run_at, user, tasks=tasks)
 
 
 def daily_code_requests(

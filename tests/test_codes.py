@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from conftest import values
 from entitykit.functions import codes as K
 from entitykit.operators import seeds as S
+from entitykit.plans.codes import daily_candidates
 
 ORG_VALUES = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -87,3 +88,11 @@ def test_reverse_rank_and_messages(spark):
     assert len(msgs) == 2
     assert {m.time for m in msgs} == {"2024-04-01 06:00:00"}
     assert msgs[0].value.startswith('{"query":')
+
+
+def test_requests_are_made_by_as_many_tasks_as_their_number_needs(spark, monkeypatch):
+    monkeypatch.setattr(S, "CODES_PER_TASK", 500)
+    seeds = spark.createDataFrame([(f"4201{i:02}", "MA49FX", 1, 1, "A") for i in range(10)], "region string, prefix string, weight bigint, rank int, grp string")
+    requests = daily_candidates(seeds, "2024-04-01", "2024-04-01 06:00:00", "u")
+    sizes = [r["count"] for r in requests.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4960 and max(sizes) < 1000
