@@ -90,165 +90,131 @@ def _path(*parts) -> Column:
     return F.concat_ws("/", *[p if isinstance(p, Column) else F.lit(str(p)) for p in parts])
 
 
-def _only(items: Column) -> Column:
-    """Drops the NULL slots of an array of optional violations."""
-    return F.filter(items, lambda x: x.isNotNull())
+def _field(obj: Column, name: str) -> Column:
+    """A field of an object that was read as a map, NULL if it is absent.
+
+    A lookup in a Variant is slow when the field is absent.
+    """
+    return F.try_element_at(obj, F.lit(name))
 
 
-def envelope_check(v: Column) -> Column:
+def envelope_check(doc: Column) -> Column:
     """``002`` for a document that is not a JSON object; else ``003`` absent, ``011`` null header."""
-    per_field = [
-        F.when(J.get(v, f).isNull(), _viol("envelopes", "003", f, f, None)).when(
-            J.is_null(J.get(v, f)), _viol("envelopes", "011", f, f, None)
+    fields = [
+        F.when(doc.isNull(), None).when(_field(doc, f).isNull(), _viol("envelopes", "003", f, f, None)).when(
+            J.is_null(_field(doc, f)), _viol("envelopes", "011", f, f, None)
         )
         for f in ENVELOPE_FIELDS
     ]
-    return F.when(~J.is_object(v), F.array(_viol("envelopes", "002", None, "$", None))).otherwise(
-        _only(F.array(*per_field))
-    )
-
-
-def _entries_with_index(hist: Column, fn) -> Column:
-    """``flatten(transform(hist, (e, i) -> fn(e, i)))`` with NULL slots removed."""
-    return _only(F.flatten(F.transform(F.coalesce(hist, F.array().cast("array<variant>")), fn)))
-
-
-def property_shape_check(prop: Column, pv: Column, hist: Column, rules: AdmissionRules) -> Column:
-    """Structure of checked properties: ``004``, ``006``, ``009``, ``007``, ``008``, ``010``."""
-    val = J.get(pv, "@value")
-    raw_hist = J.get(pv, "@history")
-    top = F.array(
-        F.when(~J.is_object(pv), _viol("property_shapes", "004", prop, prop, J.compact(pv))),
-        F.when(J.is_object(pv) & val.isNull(), _viol("property_shapes", "006", prop, prop, None)),
-        F.when(J.is_null(val), _viol("property_shapes", "009", prop, _path(prop, "@value"), "null")),
-        F.when(
-            raw_hist.isNotNull() & hist.isNull(),
-            _viol("property_shapes", "007", prop, _path(prop, "@history"), J.compact(raw_hist)),
-        ),
-    )
-
-    def per_entry(e, i):
-        not_obj = F.array(
-            F.when(
-                ~J.is_object(e),
-                _viol("property_shapes", "008", prop, _path(prop, "@history", i.cast("string")), J.compact(e)),
-            )
-        )
-        null_fields = F.transform(
-            F.filter(F.map_entries(F.coalesce(J.as_object(e), F.create_map().cast("map<string,variant>"))),
-                     lambda kv: J.is_null(kv["value"])),
-            lambda kv: _viol(
-                "property_shapes", "010", prop, _path(prop, "@history", i.cast("string"), kv["key"]), "null"
-            ),
-        )
-        return F.concat(not_obj, null_fields)
-
-    checked = prop.isin(rules.checked_props) if rules.checked_props else F.lit(False)
-    return F.when(checked, F.concat(_only(top), _entries_with_index(hist, per_entry))).otherwise(_empty())
-
-
-def struct_value_check(prop: Column, pv: Column, hist: Column) -> Column:
-    """``005`` when the address's ``@structValue`` is JSON null, now or in history."""
-    top = F.array(
-        F.when(
-            J.is_null(J.get(pv, "@structValue")),
-            _viol("struct_values", "005", prop, _path(prop, "@structValue"), "null"),
-        )
-    )
-
-    def per_entry(e, i):
-        return F.array(
-            F.when(
-                J.is_object(e) & J.is_null(J.get(e, "@structValue")),
-                _viol("struct_values", "005", prop, _path(prop, "@history", i.cast("string"), "@structValue"), "null"),
-            )
-        )
+    return F.array(F.when(doc.isNull(), _viol("envelopes", "002", None, "$", None)), *fields)
 
-    return F.when(
-        (prop == STRUCT_PROP) & J.is_object(pv), F.concat(_only(top), _entries_with_index(hist, per_entry))
-    ).otherwise(_empty())
 
+def _property_columns(pv: Column) -> list[list[Column]]:
+    """What the checks read of a property, in steps that build on each other.
 
-def vocabulary_check(prop: Column, pv: Column, hist: Column, rules: AdmissionRules) -> Column:
-    """Values outside the vocabulary; the code is the checked key, the value the text."""
-    val = J.get(pv, "@value")
+    ``_hist`` is the history, ``_entries`` and ``_records`` are the objects of the history and of
+    the listed value, with NULL for what is no object.
+    """
+    objects = "array<map<string,variant>>"
+    value, hist = F.col("_value"), F.col("_raw")
+    return [
+        [J.as_object(pv).alias("_fields"), F.when(~J.is_object(pv), J.compact(pv)).alias("_other")],
+        [
+            F.col("_fields").isNotNull().alias("_is_object"), "_other", _field(F.col("_fields"), "@value").alias("_value"),
+            _field(F.col("_fields"), "@history").alias("_raw"), J.is_null(_field(F.col("_fields"), "@structValue")).alias("_no_struct"),
+        ],
+        [
+            "_is_object", "_other", "_no_struct", value.isNull().alias("_absent"), J.is_null(value).alias("_null"),
+            F.when(~J.is_object(value) & ~J.is_list(value), J.text(value)).alias("_text"),
+            F.try_variant_get(value, "$", objects).alias("_records"), J.as_list(hist).alias("_hist"),
+            F.try_variant_get(hist, "$", objects).alias("_entries"),
+            F.when(hist.isNotNull() & ~J.is_list(hist), J.compact(hist)).alias("_no_list"),
+        ],
+    ]
 
-    def bad(code: str, s: Column) -> Column:
-        # Spark looks a longer list up by hash
-        return s.isNotNull() & ~s.isin(rules.vocab.get(code, []))
 
-    def top_entry(code: str):
-        def per_entry(e, i):
-            es = J.text(J.get(e, "@value"))
-            return F.array(
-                F.when(bad(code, es), _viol("vocabulary", code, prop, _path(prop, "@history", i.cast("string"), "@value"), es))
-            )
+def _bad_word(rules: AdmissionRules, code: str, s: Column) -> Column:
+    # Spark looks a longer list up by hash
+    return s.isNotNull() & ~s.isin(rules.vocab.get(code, []))
 
-        return per_entry
 
-    def record_field(code: str, where: str):
-        def per_record(r, i):
-            rs = J.text(J.get(r, code))
-            return F.array(F.when(bad(code, rs), _viol("vocabulary", code, prop, _path(prop, where, i.cast("string"), code), rs)))
+def _bad_date(s: Column) -> Column:
+    return s.isNotNull() & (s != "NONE") & ~s.rlike(DATE_SHAPE)
 
-        return per_record
 
-    parts = []
-    for code in TOP_VOCAB_PROPS:
-        s = J.text(val)
-        top = F.array(F.when(bad(code, s), _viol("vocabulary", code, prop, _path(prop, "@value"), s)))
-        parts.append(
-            F.when((prop == code) & J.is_object(pv), F.concat(_only(top), _entries_with_index(hist, top_entry(code)))).otherwise(_empty())
-        )
-    records = J.as_list(val)
-    for code in FIELD_VOCAB_PROPS:
-        parts.append(
-            F.when(
-                J.is_object(pv),
-                F.concat(
-                    _entries_with_index(records, record_field(code, "@value")),
-                    _entries_with_index(hist, record_field(code, "@history")),
-                ),
-            ).otherwise(_empty())
-        )
-    return F.concat(*parts)
+def _in(prop: Column, names: Sequence[str]) -> Column:
+    return prop.isin(list(names)) if names else F.lit(False)
 
 
-def date_check(prop: Column, pv: Column, hist: Column, rules: AdmissionRules) -> Column:
-    """Date properties whose values are neither ``NONE`` nor shaped ``Y-M-D``."""
+def _top_violations(checks: Sequence[str], prop: Column, rules: AdmissionRules) -> list[Column]:
+    """The violations of a property itself, each NULL if there is none."""
+    is_object, text = F.col("_is_object"), F.col("_text")
+    at_value = _path(prop, "@value")
+    found = []
+    if "property_shapes" in checks:
+        checked = _in(prop, rules.checked_props)
+        found += [
+            F.when(checked & ~is_object, _viol("property_shapes", "004", prop, prop, F.col("_other"))),
+            F.when(checked & is_object & F.col("_absent"), _viol("property_shapes", "006", prop, prop, None)),
+            F.when(checked & F.col("_null"), _viol("property_shapes", "009", prop, at_value, "null")),
+            F.when(checked & F.col("_no_list").isNotNull(), _viol("property_shapes", "007", prop, _path(prop, "@history"), F.col("_no_list"))),
+        ]
+    if "struct_values" in checks:
+        found.append(F.when(
+            (prop == STRUCT_PROP) & F.col("_no_struct"), _viol("struct_values", "005", prop, _path(prop, "@structValue"), "null")
+        ))
+    if "vocabulary" in checks:
+        found += [
+            F.when((prop == code) & _bad_word(rules, code, text), _viol("vocabulary", code, prop, at_value, text)) for code in TOP_VOCAB_PROPS
+        ]
+    if "date_values" in checks:
+        found.append(F.when(_in(prop, rules.date_props) & _bad_date(text), _viol("date_values", DATE_CODE, prop, at_value, text)))
+    return found
 
-    def bad(s: Column) -> Column:
-        return s.isNotNull() & (s != "NONE") & ~s.rlike(DATE_SHAPE)
 
-    s = J.text(J.get(pv, "@value"))
-    top = F.array(F.when(bad(s), _viol("date_values", DATE_CODE, prop, _path(prop, "@value"), s)))
+def _field_violations(prop: Column, where: str, record: Column, i: Column, rules: AdmissionRules) -> list[Column]:
+    """Fields of a listed record or history entry whose values are outside the vocabulary."""
+    def outside(code: str) -> Column:
+        return J.let(J.text(_field(record, code)), lambda s: F.when(
+            _bad_word(rules, code, s), _viol("vocabulary", code, prop, _path(prop, where, i.cast("string"), code), s)
+        ))
 
-    def per_entry(e, i):
-        es = J.text(J.get(e, "@value"))
-        return F.array(F.when(bad(es), _viol("date_values", DATE_CODE, prop, _path(prop, "@history", i.cast("string"), "@value"), es)))
+    return [outside(code) for code in FIELD_VOCAB_PROPS]
 
-    return F.when(
-        prop.isin(rules.date_props) & J.is_object(pv), F.concat(_only(top), _entries_with_index(hist, per_entry))
-    ).otherwise(_empty())
 
+def _entry_violations(checks: Sequence[str], prop: Column, entry: Column, i: Column, rules: AdmissionRules) -> Column:
+    """The violations of one history entry, with NULL slots."""
+    def at(*parts) -> Column:
+        return _path(prop, "@history", i.cast("string"), *parts)
 
-def repeated_member_check(prop: Column, hist: Column) -> Column:
-    """``P00000099`` when an officer or shareholder is listed twice with other dates."""
-    payloads = F.transform(hist, lambda e: J.without_keys(e, MEMBER_IGNORED))
-    return F.when(
-        prop.isin(MEMBER_PROPS) & hist.isNotNull() & J.has_repeats(payloads),
-        F.array(_viol("repeated_members", MEMBER_CODE, prop, _path(prop, "@history"), None)),
-    ).otherwise(_empty())
+    found, nulls = [], _empty()
+    if "property_shapes" in checks:
+        checked = _in(prop, rules.checked_props)
+        found.append(F.when(checked & entry.isNull(), _viol("property_shapes", "008", prop, at(), J.compact(F.get(F.col("_hist"), i)))))
+        nulls = F.when(checked & entry.isNotNull(), F.transform(
+            F.map_keys(F.map_filter(entry, lambda _, x: F.is_variant_null(x))),
+            lambda name: _viol("property_shapes", "010", prop, at(name), "null"),
+        )).otherwise(nulls)
+    if "struct_values" in checks:
+        found.append(F.when(
+            (prop == STRUCT_PROP) & J.is_null(_field(entry, "@structValue")), _viol("struct_values", "005", prop, at("@structValue"), "null")
+        ))
+    text = J.text(_field(entry, "@value"))
+    if "vocabulary" in checks:
+        found += [
+            F.when((prop == code) & _bad_word(rules, code, text), _viol("vocabulary", code, prop, at("@value"), text)) for code in TOP_VOCAB_PROPS
+        ]
+        found += _field_violations(prop, "@history", entry, i, rules)
+    if "date_values" in checks:
+        found.append(F.when(_in(prop, rules.date_props) & _bad_date(text), _viol("date_values", DATE_CODE, prop, at("@value"), text)))
+    return F.concat(F.array(*found).cast(VIOLATION_TYPE), nulls)
 
 
-def duplicate_history_check(prop: Column, hist: Column, rules: AdmissionRules) -> Column:
-    """``P00000098`` when a history (but an exempt one) holds two identical entries."""
-    exempt = prop.isin(rules.duplicate_exempt) if rules.duplicate_exempt else F.lit(False)
-    entries = F.transform(hist, lambda e: J.compact(e))
-    return F.when(
-        ~exempt & hist.isNotNull() & J.has_repeats(entries),
-        F.array(_viol("duplicate_history", DUPLICATE_CODE, prop, _path(prop, "@history"), None)),
-    ).otherwise(_empty())
+def _repeats(check: str, code: str, prop: Column, where: Column, payload) -> Column:
+    """A violation if two history entries have one ``payload``; a shorter history is not printed."""
+    hist = F.col("_hist")
+    repeated = where & (F.size(hist) > 1) & J.let(F.transform(hist, payload), J.has_repeats)
+    return F.when(repeated, _viol(check, code, prop, _path(prop, "@history"), None))
 
 
 def violations(
@@ -267,28 +233,20 @@ def violations(
     if unknown:
         raise ValueError(f"unknown checks: {sorted(unknown)}")
     ids = [F.col(c) for c in id_cols]
-    docs = df.select(*ids, J.parse(doc_col).alias("_v"))
-    env = envelope_check(F.col("_v")) if "envelopes" in checks else _empty()
-    prop_level = [c for c in checks if c != "envelopes"]
-    if prop_level:
-        staged = docs.select(
-            *ids,
-            env.alias("_env"),
-            F.posexplode_outer(J.as_object(F.col("_v"))).alias("_pos", "_prop", "_pv"),
-        ).select(
-            *ids,
-            "_env",
-            "_pos",
-            "_prop",
-            "_pv",
-            J.as_list(J.get(F.col("_pv"), "@history")).alias("_hist"),
-        )
-        prop_viol = _property_violations(tuple(checks), rules)
-        first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
-        all_viol = F.concat(F.when(first, F.col("_env")).otherwise(_empty()), prop_viol)
-        out = staged.select(*ids, F.inline(all_viol))
+    docs = df.select(*ids, J.as_object(J.parse(doc_col)).alias("_doc"))
+    env = envelope_check(F.col("_doc")) if "envelopes" in checks else _empty()
+    if any(c != "envelopes" for c in checks):
+        staged = docs.select(*ids, env.alias("_env"), F.posexplode_outer("_doc").alias("_pos", "_prop", "_pv"))
+        kept = [*ids, F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col("_env")).otherwise(_empty()).alias("_env"), "_prop"]
+        for columns in _property_columns(F.col("_pv")):
+            staged = staged.select(*kept, *columns)
+            kept = [*ids, "_env", "_prop"]
+        # the arrays are built before they are inlined, since Spark compiles no generator that holds a lambda
+        staged = staged.select(*ids, "_env", _property_violations(tuple(checks), rules).alias("_found"))
+        out = staged.select(*ids, F.inline(F.concat("_env", "_found")))
     else:
         out = docs.select(*ids, F.inline(env))
+    out = out.where("code is not null")
     cols = [*id_cols, *(["check"] if keep_check else []), *VIOLATION_COLUMNS]
     return out.select(*cols)
 
@@ -310,20 +268,23 @@ def _property_violations(checks: tuple, rules: AdmissionRules) -> Column:
 
 
 def _build_property_violations(checks: tuple, rules: AdmissionRules) -> Column:
-    prop, pv, hist = F.col("_prop"), F.col("_pv"), F.col("_hist")
-    parts = []
-    if "property_shapes" in checks:
-        parts.append(property_shape_check(prop, pv, hist, rules))
-    if "struct_values" in checks:
-        parts.append(struct_value_check(prop, pv, hist))
-    if "vocabulary" in checks:
-        parts.append(vocabulary_check(prop, pv, hist, rules))
-    if "date_values" in checks:
-        parts.append(date_check(prop, pv, hist, rules))
+    prop, hist, records = F.col("_prop"), F.col("_hist"), F.col("_records")
+    top = _top_violations(checks, prop, rules)
     if "repeated_members" in checks:
-        parts.append(repeated_member_check(prop, hist))
+        top.append(_repeats(
+            "repeated_members", MEMBER_CODE, prop, prop.isin(MEMBER_PROPS), lambda e: J.without_keys(e, MEMBER_IGNORED)
+        ))
     if "duplicate_history" in checks:
-        parts.append(duplicate_history_check(prop, hist, rules))
+        top.append(_repeats("duplicate_history", DUPLICATE_CODE, prop, ~_in(prop, rules.duplicate_exempt), J.compact))
+    parts = [F.array(*top).cast(VIOLATION_TYPE)]
+    if {"property_shapes", "struct_values", "vocabulary", "date_values"} & set(checks):
+        parts.append(F.when(F.size(hist) > 0, F.flatten(F.transform(
+            F.col("_entries"), lambda e, i: _entry_violations(checks, prop, e, i, rules)
+        ))).otherwise(_empty()))
+    if "vocabulary" in checks:
+        parts.append(F.when(F.size(records) > 0, F.flatten(F.transform(
+            records, lambda r, i: F.array(*_field_violations(prop, "@value", r, i, rules))
+        ))).otherwise(_empty()))
     return F.when(prop.isNotNull(), F.concat(*parts)).otherwise(_empty())
 
 
